@@ -77,26 +77,34 @@ DISCOUNT_BANDS_6 = [
 ]
 DISCOUNT_BANDS_6_ELSE = "50%+"
 
-# Whether a discount band's margin shows discounting destroying profit.
-DISCOUNT_HEALTH = [(lt("0"), "PROFIT DESTROYING"), (lt("5"), "MARGIN ERODING")]
+# Ladders on a percentage ratio (100 x numerator / denominator), as
+# (comparison, threshold, label) steps. They compare the exact ratio.
+DISCOUNT_HEALTH = [("<", "0", "PROFIT DESTROYING"), ("<", "5", "MARGIN ERODING")]
 DISCOUNT_HEALTH_ELSE = "ACCEPTABLE"
 
 # Subcategory performance by margin percentage.
-MARGIN_BANDS = [(ge("20"), "Excellent"), (ge("10"), "Good"), (ge("0"), "Average")]
+MARGIN_BANDS = [(">=", "20", "Excellent"), (">=", "10", "Good"), (">=", "0", "Average")]
 MARGIN_BANDS_ELSE = "Loss Making"
 
 # Regional status by margin percentage.
-REGION_STATUS = [(ge("15"), "Star Region"), (ge("10"), "Growth Region"), (ge("5"), "Stable Region")]
+REGION_STATUS = [(">=", "15", "Star Region"), (">=", "10", "Growth Region"), (">=", "5", "Stable Region")]
 REGION_STATUS_ELSE = "Underperforming"
 
 # Shipping cost as a percentage of revenue.
-SHIPPING_EFFICIENCY = [(gt("15"), "HIGH COST - Review"), (gt("10"), "MODERATE - Monitor")]
+SHIPPING_EFFICIENCY = [(">", "15", "HIGH COST - Review"), (">", "10", "MODERATE - Monitor")]
 SHIPPING_EFFICIENCY_ELSE = "EFFICIENT"
 
 # Market position by share of all revenue.
-MARKET_POSITION = [(ge("30"), "Dominant"), (ge("15"), "Major"), (ge("5"), "Significant")]
+MARKET_POSITION = [(">=", "30", "Dominant"), (">=", "15", "Major"), (">=", "5", "Significant")]
 MARKET_POSITION_ELSE = "Emerging"
 
+# Products: recommendation when the margin is low.
+LOW_MARGIN = "5"
+
+# Products: loss rate above which a profitable product is high risk.
+HIGH_LOSS_RATE = "30"
+
+
 # Product percentile tiers.
 PERCENTILE_TIERS = [
     (lambda v: v >= F.lit(0.9), "Top 10%"),
@@ -141,6 +149,30 @@ RFM_ACTIONS = {
 }
 
 
+def ratio_compare(num: Column, den: Column, op: str, threshold: str, factor: int = 100) -> Column:
+    """Exact ``factor * num / den <op> threshold`` by cross-multiplying.
+
+    NULL when ``den`` is zero or NULL, so a ladder falls through to its else.
+    """
+    lhs = num * F.lit(factor)
+    rhs = den * _d(threshold)
+    flip = {"<": ">", "<=": ">=", ">": "<", ">=": "<="}
+    cmp = {
+        "<": lambda a, b: a < b, "<=": lambda a, b: a <= b,
+        ">": lambda a, b: a > b, ">=": lambda a, b: a >= b,
+    }
+    return F.when(den > 0, cmp[op](lhs, rhs)).when(den < 0, cmp[flip[op]](lhs, rhs))
+
+
+def ratio_ladder(num: Column, den: Column, steps, fallback: str, factor: int = 100) -> Column:
+    """First step whose exact ratio comparison holds; else (NULL ratio too) ``fallback``."""
+    out = None
+    for op, threshold, label in steps:
+        cond = ratio_compare(num, den, op, threshold, factor)
+        out = F.when(cond, label) if out is None else out.when(cond, label)
+    return out.otherwise(F.lit(fallback))
+
+
 def customer_tier(total: Column, tiers: Sequence[float] = DEFAULT_TIERS) -> Column:
     """Platinum, Gold or Silver at or above each threshold; else, NULL included, Bronze."""
     steps = [

@@ -108,3 +108,15 @@ def sum_at_or_above(all_rows: DataFrame, value: str, threshold: Column, name: st
     per_value = all_rows.where(F.col(value) >= threshold).groupBy(value).agg(F.sum(value).alias("_s"))
     running = Window.orderBy(F.col(value).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return per_value.select(value, F.sum("_s").over(running).alias(name))
+
+
+def with_competition_rank(df: DataFrame, value: str, key: str, name: str, descending: bool = False) -> tuple[DataFrame, int]:
+    """Add RANK() over the whole DataFrame by ``value`` (ties share the lowest rank).
+
+    Rows are numbered in (value, key) order without a global window; a value's
+    rank is the smallest position among its rows. Returns the DataFrame and N.
+    """
+    v = F.col(value).desc() if descending else F.col(value).asc()
+    positioned, total = with_global_position(df, [v, F.col(key).asc()], "_position")
+    first = positioned.groupBy(value).agg(F.min("_position").alias(name))
+    return positioned.drop("_position").join(first, value), total

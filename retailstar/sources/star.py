@@ -60,14 +60,25 @@ class Star:
 
     # -- lookups -------------------------------------------------------------
 
+    def is_small(self, name: str) -> bool:
+        """Whether a lookup dimension's row count is within the broadcast bound.
+
+        The count runs once per Star; on Parquet it reads only file footers.
+        """
+        if name not in LOOKUP_TABLES:
+            return False
+        if name not in self._small:
+            self._small[name] = self.table(name).count() <= LOOKUP_BROADCAST_MAX_ROWS
+        return self._small[name]
+
     def lookup(self, name: str) -> DataFrame:
         """A lookup dimension, broadcast if its checked row count is small."""
         df = self.table(name)
-        if name not in LOOKUP_TABLES:
-            return df
-        if name not in self._small:
-            self._small[name] = df.count() <= LOOKUP_BROADCAST_MAX_ROWS
-        return F.broadcast(df) if self._small[name] else df
+        return F.broadcast(df) if self.is_small(name) else df
+
+    def broadcast_if(self, df: DataFrame, bounded_by: str) -> DataFrame:
+        """Broadcast ``df`` when it has at most one row per row of a small lookup."""
+        return F.broadcast(df) if self.is_small(bounded_by) else df
 
     # -- join paths ------------------------------------------------------------
 
