@@ -1,9 +1,24 @@
 """DuckDB SQL stating what each report returns, used to test the Spark jobs.
 
 Each statement reads the star tables registered as views under their own
-names. The constants live beside the report code they check.
+names. The constants live beside the report code they check, named
+``<REPORT>_SQL``; this module collects them by report name.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from types import ModuleType
+
+from retailstar.plans import customers, executive, geography, products, sales, segmentation, shipping, trends
+
+
+def _collect(*modules: ModuleType) -> dict[str, str]:
+    found = {}
+    for module in modules:
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                found[attr[: -len("_SQL")].lower()] = value
+    return found
+
+
+ORACLE_SQL: dict[str, str] = _collect(sales, trends, products, customers, geography, shipping, executive, segmentation)

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from retailstar.functions import labels as LB
 from retailstar.functions import measures as M
+from retailstar.functions import sqltext as Q
 from retailstar.operators.ranking import sum_at_or_above, top_n, with_ntile
 from retailstar.plans.common import by_id_desc, customer_totals, typed
 from retailstar.sources.star import Star
@@ -283,3 +284,114 @@ def customer_360_view(
                        ("last_purchase", "date"), ("customer_lifespan_days", "int"),
                        ("days_since_last_purchase", "int"), ("categories_purchased", "bigint"),
                        ("subcategories_purchased", "bigint"), ("customer_tier", "string")])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what these reports return (independent checks).
+# ---------------------------------------------------------------------------
+
+_CUSTOMER_SUMS = """SELECT customer_id, c.customer_code, c.customer_name, c.segment,
+       count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit,
+       sum(sales) AS s, count(sales) AS n, min(order_date) AS first_purchase, max(order_date) AS last_purchase
+FROM fact_sales JOIN dim_customer c USING (customer_id) GROUP BY ALL"""
+
+CUSTOMER_PURCHASE_BEHAVIOR_SQL = f"""
+SELECT customer_id, customer_name, segment, orders AS total_orders, units AS total_units, revenue AS total_spent,
+       {Q.money_mean('s', 'n')} AS avg_order_value, profit AS total_profit, first_purchase, last_purchase,
+       CAST(last_purchase - first_purchase AS INTEGER) AS customer_lifespan_days
+FROM ({_CUSTOMER_SUMS}) ORDER BY revenue DESC, customer_id LIMIT 20"""
+
+CUSTOMER_FIRST_LAST_PURCHASE_SQL = f"""
+SELECT customer_id, customer_name, segment, orders AS total_orders, first_purchase, last_purchase,
+       CAST(last_purchase - first_purchase AS INTEGER) AS customer_lifespan_days
+FROM ({_CUSTOMER_SUMS}) ORDER BY orders DESC, customer_id LIMIT 20"""
+
+_TIER = """CASE WHEN {v} >= 10000 THEN 'Platinum' WHEN {v} >= 5000 THEN 'Gold' WHEN {v} >= 1000 THEN 'Silver'
+            ELSE 'Bronze' END"""
+
+CUSTOMER_RANKING_SQL = f"""
+SELECT customer_id, customer_name, segment, orders, revenue AS total_revenue, profit AS total_profit,
+       {_TIER.format(v='revenue')} AS tier
+FROM ({_CUSTOMER_SUMS}) ORDER BY revenue DESC, customer_id LIMIT 10"""
+
+CUSTOMER_TIERING_SQL = f"""
+SELECT c.customer_id, t.total_sales, {_TIER.format(v='t.total_sales')} AS customer_tier
+FROM dim_customer c LEFT JOIN (SELECT customer_id, CAST(sum(sales) AS DECIMAL(22,2)) AS total_sales
+                               FROM fact_sales GROUP BY 1) t USING (customer_id)"""
+
+ABOVE_AVERAGE_SALES_SQL = """
+SELECT sale_id, order_id, order_date, c.customer_name, sales AS sale_amount, profit, p.product_name
+FROM fact_sales f JOIN dim_customer c USING (customer_id) JOIN dim_product p USING (product_id)
+WHERE f.sales * (SELECT count(sales) FROM fact_sales) > (SELECT sum(sales) FROM fact_sales)
+ORDER BY sales DESC, sale_id LIMIT 20"""
+
+CROSS_CATEGORY_BUYERS_SQL = f"""
+SELECT customer_id, c.customer_name, c.segment, count(DISTINCT category_id) AS categories_purchased,
+       count(DISTINCT order_id) AS total_orders, CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       array_to_string(list_sort(list_distinct(list(category_name))), ', ') AS category_list
+FROM fact_sales JOIN dim_customer c USING (customer_id) JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id)
+GROUP BY ALL HAVING count(DISTINCT category_id) >= 2 ORDER BY total_revenue DESC, customer_id LIMIT 20"""
+
+ALL_CATEGORY_BUYERS_SQL = f"""
+SELECT customer_id, c.customer_name, c.segment, count(DISTINCT category_id) AS category_count,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS total_spent
+FROM fact_sales JOIN dim_customer c USING (customer_id) JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id)
+GROUP BY ALL HAVING count(DISTINCT category_id) = 4 ORDER BY total_spent DESC, customer_id LIMIT 20"""
+
+TOP_CUSTOMER_PER_REGION_SQL = """
+SELECT region, customer_id, customer_name, total_sales FROM (
+  SELECT *, max(total_sales) OVER (PARTITION BY region) AS best FROM (
+    SELECT l.region, customer_id, c.customer_name, CAST(sum(sales) AS DECIMAL(22,2)) AS total_sales
+    FROM fact_sales JOIN dim_customer c USING (customer_id) JOIN dim_location l USING (location_id)
+    GROUP BY ALL))
+WHERE total_sales = best"""
+
+CUSTOMER_QUARTILES_SQL = f"""
+SELECT customer_id, customer_name, segment, revenue AS total_sales, profit AS total_profit,
+       CAST(ntile(4) OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS sales_quartile,
+       CAST(ntile(4) OVER (ORDER BY profit DESC, customer_id) AS INTEGER) AS profit_quartile,
+       ['Top 25%', 'Upper Mid 25%', 'Lower Mid 25%', 'Bottom 25%'][ntile(4) OVER (ORDER BY revenue DESC, customer_id)]
+         AS sales_tier
+FROM ({_CUSTOMER_SUMS})"""
+
+CUSTOMER_REVENUE_SHARE_SQL = f"""
+SELECT customer_id, customer_name, segment, revenue, CAST(t AS DECIMAL(22,2)) AS total_revenue,
+       {Q.pct('revenue', 't')} AS pct_of_total, {Q.pct('cum', 't')} AS cumulative_pct
+FROM (SELECT *, sum(revenue) OVER () AS t,
+             sum(revenue) OVER (ORDER BY revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM ({_CUSTOMER_SUMS}))
+ORDER BY revenue DESC, customer_id LIMIT 20"""
+
+CUSTOMER_ORDER_GAPS_SQL = """
+SELECT customer_id, customer_name, order_date, prev AS prev_order_date,
+       CAST(order_date - prev AS INTEGER) AS days_between_orders
+FROM (SELECT d.*, c.customer_name, lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS prev
+      FROM (SELECT DISTINCT customer_id, order_date FROM fact_sales) d JOIN dim_customer c USING (customer_id))
+WHERE prev IS NOT NULL ORDER BY days_between_orders DESC, customer_id, order_date LIMIT 30"""
+
+CUSTOMER_RETENTION_SQL = f"""
+SELECT CAST(acq AS INTEGER) AS acquisition_year, count(*) AS customers_acquired,
+       {Q.rounded_ratio('sum(orders)', 'count(*)', 1, 0, 0, 1, 'DECIMAL(10,1)')} AS avg_orders_per_customer,
+       {Q.money_mean('sum(v)', 'count(v)', 'DECIMAL(22,2)')} AS avg_lifetime_value,
+       {Q.rounded_ratio('sum(d)', 'count(d)', 1, 0, 0, 1, 'DECIMAL(10,1)')} AS avg_days_since_last,
+       count(*) FILTER (WHERE d <= 90) AS active_customers,
+       count(*) FILTER (WHERE d BETWEEN 91 AND 180) AS at_risk_customers,
+       count(*) FILTER (WHERE d > 180) AS churned_customers,
+       {Q.count_pct('count(*) FILTER (WHERE d <= 90)', 'count(*)')} AS active_rate_pct
+FROM (SELECT customer_id, year(min(order_date)) AS acq, count(DISTINCT order_id) AS orders, sum(sales) AS v,
+             DATE '2024-10-01' - max(order_date) AS d FROM fact_sales GROUP BY 1)
+GROUP BY acq ORDER BY acq"""
+
+CUSTOMER_360_VIEW_SQL = f"""
+SELECT customer_id, c.customer_code, c.customer_name, c.segment, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(quantity) AS BIGINT) AS total_units, CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit, {Q.money_mean('sum(sales)', 'count(sales)')} AS avg_order_value,
+       min(order_date) AS first_purchase, max(order_date) AS last_purchase,
+       CAST(max(order_date) - min(order_date) AS INTEGER) AS customer_lifespan_days,
+       CAST(DATE '2024-10-01' - max(order_date) AS INTEGER) AS days_since_last_purchase,
+       count(DISTINCT category_id) AS categories_purchased, count(DISTINCT subcategory_id) AS subcategories_purchased,
+       {_TIER.format(v='sum(sales)')} AS customer_tier
+FROM fact_sales JOIN dim_customer c USING (customer_id) JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id)
+GROUP BY customer_id, c.customer_code, c.customer_name, c.segment"""

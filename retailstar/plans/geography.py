@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from retailstar.functions import labels as LB
 from retailstar.functions import measures as M
+from retailstar.functions import sqltext as Q
 from retailstar.operators.ranking import top_n
 from retailstar.plans.common import month_start, month_text, typed
 from retailstar.sources.star import Star
@@ -138,3 +139,53 @@ def approx_customer_reach(star: Star, rsd: float = 0.01) -> DataFrame:
     out = out.orderBy("market_name", "month")
     return typed(out, [("market_name", "string"), ("month", "string"), ("revenue", M.MONEY_SUM),
                        ("approx_customers", "double")])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what these reports return (independent checks).
+# ---------------------------------------------------------------------------
+
+TOP_STATES_SQL = f"""
+SELECT market_name, country, state, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS margin_pct, count(DISTINCT customer_id) AS unique_customers
+FROM fact_sales JOIN {Q.LOCATION_MARKET} g USING (location_id) GROUP BY 1, 2, 3
+ORDER BY revenue DESC, market_name, country, state LIMIT 30"""
+
+MARKET_PENETRATION_SQL = f"""
+SELECT market_name, count(DISTINCT state) AS states_served, count(DISTINCT city) AS cities_served,
+       count(DISTINCT customer_id) AS unique_customers, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       {Q.money_mean('sum(sales)', 'count(sales)')} AS avg_order_value
+FROM fact_sales JOIN {Q.LOCATION_MARKET} g USING (location_id) GROUP BY market_id, market_name"""
+
+REGIONAL_PERFORMANCE_MATRIX_SQL = f"""
+SELECT market_name, region, country, count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS profit, {Q.pct('sum(profit)', 'sum(sales)')} AS margin_pct,
+       {Q.money_ratio('sum(sales)', 'count(DISTINCT customer_id)')} AS revenue_per_customer,
+       {Q.money_ratio('sum(sales)', 'count(DISTINCT order_id)')} AS avg_order_value,
+       CASE WHEN sum(sales) = 0 THEN 'Underperforming'
+            WHEN sign(sum(sales)) * (sum(profit) * 100 - 15 * sum(sales)) >= 0 THEN 'Star Region'
+            WHEN sign(sum(sales)) * (sum(profit) * 100 - 10 * sum(sales)) >= 0 THEN 'Growth Region'
+            WHEN sign(sum(sales)) * (sum(profit) * 100 - 5 * sum(sales)) >= 0 THEN 'Stable Region'
+            ELSE 'Underperforming' END AS region_status
+FROM fact_sales JOIN {Q.LOCATION_MARKET} g USING (location_id) GROUP BY 1, 2, 3"""
+
+MARKET_SHARE_SQL = f"""
+SELECT market_name, revenue, {Q.pct('revenue', 't')} AS market_share_pct, {Q.pct('cum', 't')} AS cumulative_share_pct,
+       CASE WHEN revenue * 100 >= 30 * t THEN 'Dominant' WHEN revenue * 100 >= 15 * t THEN 'Major'
+            WHEN revenue * 100 >= 5 * t THEN 'Significant' ELSE 'Emerging' END AS market_position
+FROM (SELECT *, (SELECT sum(sales) FROM fact_sales) AS t,
+             sum(revenue) OVER (ORDER BY revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM (SELECT market_id, market_name, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue
+            FROM fact_sales JOIN {Q.LOCATION_MARKET} g USING (location_id) GROUP BY 1, 2))"""
+
+GEOGRAPHIC_PERFORMANCE_VIEW_SQL = f"""
+SELECT market_name, region, country, state, count(DISTINCT customer_id) AS unique_customers,
+       count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_units,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS profit_margin_pct,
+       {Q.money_mean('sum(sales)', 'count(sales)')} AS avg_order_value,
+       {Q.money_ratio('sum(sales)', 'count(DISTINCT customer_id)')} AS revenue_per_customer
+FROM fact_sales JOIN {Q.LOCATION_MARKET} g USING (location_id) GROUP BY 1, 2, 3, 4"""

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from retailstar.functions import labels as LB
 from retailstar.functions import measures as M
+from retailstar.functions import sqltext as Q
 from retailstar.functions.text import normal_form, normal_form_py
 from retailstar.operators.ranking import count_at_or_above, top_n, with_competition_rank
 from retailstar.plans.common import by_id_desc, product_totals, typed
@@ -324,3 +325,135 @@ def product_name_search(star: Star, terms: Sequence[str] = ("Red", "widget")) ->
         .orderBy(F.col("matched_terms").desc(), "product_id")
     )
     return typed(out, [("product_id", "bigint"), ("product_name", "string"), ("matched_terms", "int")])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what these reports return (independent checks).
+# ---------------------------------------------------------------------------
+
+_PRODUCT_SUMS = f"""SELECT product_id, product_code, product_name, subcategory_id, subcategory_name, category_id,
+       category_name, count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit,
+       max(order_date) AS last_sale_date, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers, count(*) FILTER (WHERE profit < 0) AS loss_transactions,
+       CAST(coalesce(sum(profit) FILTER (WHERE profit < 0), 0) AS DECIMAL(22,2)) AS losses
+FROM fact_sales JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id) GROUP BY ALL"""
+
+_SUBCATEGORY_SUMS = f"""SELECT subcategory_id, category_id, category_name, subcategory_name,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit
+FROM fact_sales JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id) GROUP BY ALL"""
+
+SUBCATEGORY_RANKING_SQL = f"""
+SELECT category_name, subcategory_name, revenue, profit,
+       CAST(rank() OVER (PARTITION BY category_id ORDER BY revenue DESC) AS INTEGER) AS rank_in_category,
+       CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS overall_rank
+FROM ({_SUBCATEGORY_SUMS})"""
+
+SUBCATEGORY_MARGIN_BANDS_SQL = f"""
+SELECT category_name, subcategory_name, revenue, profit, {Q.pct('profit', 'revenue')} AS profit_margin_pct,
+       CASE WHEN revenue = 0 THEN 'Loss Making'
+            WHEN sign(revenue) * (profit * 100 - 20 * revenue) >= 0 THEN 'Excellent'
+            WHEN sign(revenue) * (profit * 100 - 10 * revenue) >= 0 THEN 'Good'
+            WHEN sign(revenue) * profit >= 0 THEN 'Average' ELSE 'Loss Making' END AS performance_band
+FROM ({_SUBCATEGORY_SUMS})"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category_name, product_id, product_name, revenue FROM (
+  SELECT *, rank() OVER (PARTITION BY category_id ORDER BY revenue DESC) AS r FROM ({_PRODUCT_SUMS}))
+WHERE r <= 5"""
+
+TOP_N_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category_name, product_id, product_name, revenue, CAST(r AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY revenue DESC, product_id) AS r
+  FROM ({_PRODUCT_SUMS}))
+WHERE r <= 3"""
+
+PRODUCTS_NEVER_SOLD_SQL = f"""
+SELECT product_id, product_code, product_name, subcategory_name, category_name FROM {Q.PRODUCT_HIERARCHY} h
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.product_id = h.product_id)"""
+
+SALES_VS_CATEGORY_AVERAGE_SQL = f"""
+SELECT sale_id, order_id, order_date, product_name, category_name, sales AS sale_amount,
+       {Q.money_mean('s', 'n')} AS category_avg,
+       {Q.rounded_ratio('sales * n - s', 'n', 2, 2, 0, 1, 'DECIMAL(16,2)')} AS vs_category_avg,
+       CASE WHEN sales * n > s THEN 'Above Average' WHEN sales * n < s THEN 'Below Average'
+            ELSE 'Average' END AS performance
+FROM (SELECT f.*, h.product_name, h.category_name, sum(f.sales) OVER (PARTITION BY h.category_id) AS s,
+             count(f.sales) OVER (PARTITION BY h.category_id) AS n
+      FROM fact_sales f JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id))
+ORDER BY vs_category_avg DESC, sale_id LIMIT 30"""
+
+PRODUCT_PERCENTILES_SQL = """
+SELECT product_id, product_name, subcategory_name, total_sales, percentile_rank,
+       CASE WHEN percentile_rank >= 0.9 THEN 'Top 10%' WHEN percentile_rank >= 0.75 THEN 'Top 25%'
+            WHEN percentile_rank >= 0.5 THEN 'Top 50%' ELSE 'Bottom 50%' END AS performance_tier
+FROM (SELECT product_id, product_name, subcategory_name, total_sales,
+             CAST(percent_rank() OVER (ORDER BY total_sales) AS DOUBLE) AS percentile_rank
+      FROM (SELECT product_id, p.product_name, s.subcategory_name, CAST(sum(sales) AS DECIMAL(22,2)) AS total_sales
+            FROM fact_sales JOIN dim_product p USING (product_id) JOIN dim_subcategory s USING (subcategory_id)
+            GROUP BY ALL))
+ORDER BY total_sales DESC, product_id LIMIT 30"""
+
+SUBCATEGORY_RANK_COMPARISON_SQL = """
+SELECT subcategory_name, revenue,
+       CAST(row_number() OVER (ORDER BY revenue DESC, subcategory_name) AS INTEGER) AS row_num,
+       CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank_val,
+       CAST(dense_rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS dense_rank_val
+FROM (SELECT s.subcategory_name, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue
+      FROM fact_sales JOIN dim_product p USING (product_id) JOIN dim_subcategory s USING (subcategory_id)
+      GROUP BY 1)"""
+
+PRODUCT_DISCONTINUATION_SQL = f"""
+SELECT * FROM (
+  SELECT product_id, product_name, subcategory_name, category_name, units AS units_sold, revenue AS total_sales,
+         profit AS total_profit, {Q.pct('profit', 'revenue')} AS margin_pct, last_sale_date,
+         CAST(DATE '2024-10-01' - last_sale_date AS INTEGER) AS days_since_last_sale,
+         CASE WHEN profit < 0 THEN 'DISCONTINUE - Loss Maker'
+              WHEN last_sale_date < DATE '2022-10-01' THEN 'DISCONTINUE - No Recent Sales'
+              WHEN revenue <> 0 AND sign(revenue) * (profit * 100 - 5 * revenue) < 0 THEN 'REVIEW - Low Margin'
+         END AS recommendation,
+         CASE WHEN profit < 0 THEN 'Immediate' WHEN last_sale_date < DATE '2022-10-01' THEN 'Within 90 days'
+              WHEN revenue <> 0 AND sign(revenue) * (profit * 100 - 5 * revenue) < 0 THEN 'Within 6 months'
+         END AS action_timeline
+  FROM ({_PRODUCT_SUMS}))
+WHERE recommendation IS NOT NULL ORDER BY total_profit, product_id LIMIT 30"""
+
+PRODUCT_LOSS_ANALYSIS_SQL = f"""
+SELECT * FROM (
+  SELECT product_id, category_name, subcategory_name, product_name, transactions, units, revenue, profit,
+         {Q.pct('profit', 'revenue')} AS margin_pct, loss_transactions, losses AS total_losses,
+         {Q.count_pct('loss_transactions', 'transactions')} AS loss_rate_pct,
+         CASE WHEN profit < 0 THEN 'LOSS MAKER' WHEN loss_transactions * 100 > 30 * transactions THEN 'HIGH RISK'
+              ELSE 'PROFITABLE' END AS product_health
+  FROM ({_PRODUCT_SUMS}))
+WHERE product_health <> 'PROFITABLE' ORDER BY total_losses, product_id LIMIT 30"""
+
+CATEGORY_SCORECARD_SQL = f"""
+SELECT *, CASE WHEN revenue_rank <= 2 AND margin_rank <= 2 THEN 'STAR' WHEN revenue_rank <= 2 THEN 'CASH COW'
+               WHEN margin_rank <= 2 THEN 'HIGH MARGIN' ELSE 'REVIEW NEEDED' END AS category_status
+FROM (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS revenue_rank,
+             CAST(rank() OVER (ORDER BY margin_pct DESC NULLS LAST) AS INTEGER) AS margin_rank
+      FROM (SELECT category_name, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+                   CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit,
+                   {Q.pct('sum(profit)', 'sum(sales)')} AS margin_pct, count(DISTINCT product_id) AS products_sold,
+                   count(DISTINCT customer_id) AS unique_customers,
+                   {Q.money_ratio('sum(sales)', 'count(DISTINCT order_id)')} AS avg_order_value,
+                   {Q.money_ratio('sum(sales)', 'count(DISTINCT customer_id)')} AS revenue_per_customer
+            FROM fact_sales JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id) GROUP BY category_id, category_name))"""
+
+PRODUCT_PERFORMANCE_VIEW_SQL = f"""
+SELECT category_name, subcategory_name, product_id, product_name, transactions, units AS total_quantity,
+       revenue AS total_sales, profit AS total_profit, {Q.pct('profit', 'revenue')} AS profit_margin_pct,
+       orders AS order_count, customers AS unique_customers, last_sale_date
+FROM ({_PRODUCT_SUMS})"""
+
+PRODUCT_ANALYSIS_SQL = f"""
+SELECT product_id, product_name, subcategory_name, category_name, units AS units_sold, revenue, profit,
+       {Q.pct('profit', 'revenue')} AS margin_pct
+FROM ({_PRODUCT_SUMS}) WHERE upper(rtrim(category_name)) = 'STATIONERY'"""
+
+PRODUCT_NAME_SEARCH_SQL = """
+SELECT product_id, product_name, CAST(len(list_intersect(
+         list_distinct(list_filter(regexp_split_to_array(lower(product_name), '[^[:alnum:]]+'), lambda w: w <> '')),
+         ['red', 'widget'])) AS INTEGER) AS matched_terms
+FROM dim_product WHERE matched_terms > 0"""

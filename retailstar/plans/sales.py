@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions import labels as LB
 from retailstar.functions import measures as M
+from retailstar.functions import sqltext as Q
 from retailstar.operators.ranking import top_n
 from retailstar.plans.common import by_id_desc, customer_totals, product_totals, typed
 from retailstar.sources.star import Star
@@ -187,3 +188,93 @@ def load_reconciliation(star: Star) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return typed(out, [("table_name", "string"), ("row_count", "bigint")])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what these reports return (independent checks).
+# ---------------------------------------------------------------------------
+
+SALES_TOTALS_SQL = f"""
+SELECT count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_units_sold,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       {Q.money_mean('sum(profit)', 'count(profit)')} AS avg_profit_per_sale,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS overall_profit_margin_pct
+FROM fact_sales"""
+
+LOAD_TOTALS_CHECK_SQL = """
+SELECT CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       count(DISTINCT order_id) AS total_orders
+FROM fact_sales"""
+
+SALES_BY_YEAR_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS profit
+FROM fact_sales GROUP BY 1 ORDER BY 1"""
+
+_CUSTOMER_SUMS = """
+SELECT f.customer_id, c.customer_name, c.segment, count(DISTINCT f.order_id) AS orders,
+       CAST(sum(f.quantity) AS BIGINT) AS units, CAST(sum(f.sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(f.profit) AS DECIMAL(22,2)) AS profit
+FROM fact_sales f JOIN dim_customer c USING (customer_id)
+GROUP BY f.customer_id, c.customer_name, c.segment"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_name, segment, orders AS total_orders, units AS total_units,
+       revenue AS total_revenue, profit AS total_profit
+FROM ({_CUSTOMER_SUMS}) ORDER BY revenue DESC, customer_id LIMIT 10"""
+
+TOP_CUSTOMERS_BRIEF_SQL = f"""
+SELECT customer_id, customer_name, segment, revenue AS total_revenue, orders
+FROM ({_CUSTOMER_SUMS}) ORDER BY revenue DESC, customer_id LIMIT 10"""
+
+SALES_BY_SEGMENT_SQL = f"""
+SELECT segment, count(DISTINCT customer_id) AS unique_customers, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS profit_margin_pct
+FROM fact_sales JOIN dim_customer USING (customer_id) GROUP BY segment"""
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT category_name, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS profit_margin_pct
+FROM fact_sales JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id) GROUP BY category_id, category_name"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT product_id, product_name, subcategory_name, category_name, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS total_revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit
+FROM fact_sales JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id)
+GROUP BY product_id, product_name, subcategory_name, category_name
+ORDER BY total_revenue DESC, product_id LIMIT 10"""
+
+SALES_BY_REGION_SQL = f"""
+SELECT region, count(DISTINCT order_id) AS orders, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS profit, {Q.pct('sum(profit)', 'sum(sales)')} AS profit_margin_pct
+FROM fact_sales JOIN dim_location USING (location_id) GROUP BY region"""
+
+SALES_BY_SHIP_MODE_SQL = f"""
+SELECT ship_mode_name, avg_delivery_days, count(DISTINCT order_id) AS orders,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       {Q.days_mean('sum(ship_date - order_date)', 'count(*)')} AS actual_avg_delivery_days
+FROM fact_sales JOIN dim_ship_mode USING (ship_mode_id)
+GROUP BY ship_mode_id, ship_mode_name, avg_delivery_days"""
+
+DISCOUNT_BANDS_SQL = f"""
+SELECT band AS discount_band, count(*) AS sale_count, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS profit, {Q.money_mean('sum(profit)', 'count(profit)')} AS avg_profit
+FROM (SELECT *, CASE WHEN discount = 0 THEN 'No Discount' WHEN discount <= 0.2 THEN 'Low (1-20%)'
+                     WHEN discount <= 0.4 THEN 'Medium (21-40%)' WHEN discount <= 0.6 THEN 'High (41-60%)'
+                     ELSE 'Very High (61%+)' END AS band FROM fact_sales)
+GROUP BY band"""
+
+MONTHLY_SUMMARY_SQL = """
+SELECT monthname(min(order_date)) AS month_name, CAST(month(order_date) AS INTEGER) AS month_num,
+       count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit
+FROM fact_sales WHERE year(order_date) = 2023 GROUP BY month(order_date)"""
+
+LOAD_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["fact_sales", "dim_customer", "dim_product", "dim_location", "dim_market",
+              "dim_category", "dim_subcategory", "dim_ship_mode", "dim_order_priority"]
+)

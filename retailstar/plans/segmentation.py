@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions import labels as LB
 from retailstar.functions import measures as M
+from retailstar.functions import sqltext as Q
 from retailstar.operators.ranking import with_ntile
 from retailstar.plans.common import customer_totals, month_start, month_text, typed
 from retailstar.plans.customers import DEFAULT_AS_OF, customer_360_view
@@ -120,3 +121,45 @@ def publish_customer_profiles(profiles: DataFrame, path: str) -> DataFrame:
     """Write the scored profiles for the marketing team and read them back."""
     profiles.write.mode("overwrite").parquet(path)
     return profiles.sparkSession.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what these reports return (independent checks).
+# ---------------------------------------------------------------------------
+
+RFM_SEGMENTATION_SQL = """
+SELECT customer_id, customer_name, segment, recency, frequency, monetary, r AS r_score, f AS f_score, m AS m_score,
+       CAST(r AS VARCHAR) || CAST(f AS VARCHAR) || CAST(m AS VARCHAR) AS rfm_segment, seg AS customer_segment,
+       CASE seg WHEN 'Champions' THEN 'Reward them. Early adopter for new products.'
+                WHEN 'Loyal Customers' THEN 'Upsell higher value products.'
+                WHEN 'New Customers' THEN 'Make them familiar, nurture them.'
+                WHEN 'At Risk' THEN 'Send personalized reactivation campaigns.'
+                WHEN 'Cannot Lose Them' THEN 'Win them back via renewals/helpful products.'
+                WHEN 'Hibernating' THEN 'Offer discounts/other products.'
+                ELSE 'Ignore them. Not worth the effort.' END AS recommended_action
+FROM (SELECT *, CASE WHEN r >= 3 AND f >= 3 AND m >= 3 THEN 'Champions' WHEN r >= 3 AND f >= 2 THEN 'Loyal Customers'
+                     WHEN r >= 3 THEN 'New Customers' WHEN f >= 3 AND m >= 3 THEN 'At Risk'
+                     WHEN f >= 2 THEN 'Cannot Lose Them' WHEN m >= 3 THEN 'Hibernating' ELSE 'Lost' END AS seg
+      FROM (SELECT *, CAST(ntile(4) OVER (ORDER BY recency DESC, customer_id) AS INTEGER) AS r,
+                   CAST(ntile(4) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f,
+                   CAST(ntile(4) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m
+            FROM (SELECT customer_id, c.customer_name, c.segment,
+                         CAST(DATE '2024-10-01' - max(order_date) AS INTEGER) AS recency,
+                         count(DISTINCT order_id) AS frequency, CAST(sum(sales) AS DECIMAL(22,2)) AS monetary
+                  FROM fact_sales JOIN dim_customer c USING (customer_id) GROUP BY ALL)))"""
+
+RFM_SEGMENT_SUMMARY_SQL = f"""
+SELECT customer_segment, count(*) AS customers, recommended_action
+FROM ({RFM_SEGMENTATION_SQL}) GROUP BY customer_segment, recommended_action"""
+
+COHORT_RETENTION_SQL = f"""
+SELECT {Q.month('cohort')} AS cohort_month, total_users, CAST(period AS INTEGER) AS period_num, active_users,
+       {Q.count_pct('active_users', 'total_users')} AS retention_pct
+FROM (SELECT cohort, period, count(*) AS active_users, any_value(total_users) AS total_users
+      FROM (SELECT a.customer_id, a.m, c.cohort, c.total_users,
+                   (year(a.m) - year(c.cohort)) * 12 + month(a.m) - month(c.cohort) AS period
+            FROM (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM fact_sales) a
+            JOIN (SELECT customer_id, cohort, count(*) OVER (PARTITION BY cohort) AS total_users
+                  FROM (SELECT customer_id, date_trunc('month', min(order_date)) AS cohort FROM fact_sales GROUP BY 1)) c
+            USING (customer_id))
+      WHERE period BETWEEN 0 AND 12 GROUP BY cohort, period)"""

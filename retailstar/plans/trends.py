@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from retailstar.functions import labels as LB
 from retailstar.functions import measures as M
+from retailstar.functions import sqltext as Q
 from retailstar.plans.common import month_start, month_text, typed
 from retailstar.sources.star import Star
 
@@ -231,3 +232,108 @@ def repeat_customer_mix(star: Star) -> DataFrame:
         "pct_of_customers", M.count_pct("customer_count", F.sum("customer_count").over(Window.partitionBy()))
     ).orderBy("_min")
     return typed(out, [("customer_type", "string"), ("customer_count", "bigint"), ("pct_of_customers", M.PCT)])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what these reports return (independent checks).
+# ---------------------------------------------------------------------------
+
+_MONTHLY = f"""SELECT {Q.month()} AS month, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS profit FROM fact_sales GROUP BY 1"""
+
+MONTHLY_TREND_SQL = f"""
+SELECT month, orders, units, revenue, profit, {Q.pct('profit', 'revenue')} AS margin_pct
+FROM ({_MONTHLY}) ORDER BY month"""
+
+MONTHLY_SALES_TREND_SQL = f"SELECT month, revenue, profit FROM ({_MONTHLY}) ORDER BY month"
+
+MONTHLY_GROWTH_SQL = f"""
+SELECT month, revenue, profit, orders, prev AS prev_month_revenue,
+       CAST(revenue - prev AS DECIMAL(22,2)) AS revenue_change, {Q.pct('revenue - prev', 'prev')} AS growth_pct
+FROM (SELECT *, lag(revenue) OVER (ORDER BY month) AS prev FROM ({_MONTHLY})) ORDER BY month"""
+
+RUNNING_REVENUE_SQL = f"""
+SELECT month, revenue AS monthly_revenue,
+       CAST(sum(revenue) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS DECIMAL(22,2)) AS running_total,
+       {Q.rounded_ratio('s3', 'n3', 2, 2, 0, 1, 'DECIMAL(22,2)')} AS moving_avg_3m
+FROM (SELECT *, sum(revenue) OVER w AS s3, count(revenue) OVER w AS n3 FROM ({_MONTHLY})
+      WINDOW w AS (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+ORDER BY month"""
+
+_YEARLY = """SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS profit FROM fact_sales GROUP BY 1"""
+
+YOY_GROWTH_SQL = f"""
+SELECT year, revenue, profit, pr AS prev_year_revenue, CAST(revenue - pr AS DECIMAL(22,2)) AS revenue_change,
+       {Q.pct('revenue - pr', 'pr')} AS revenue_growth_pct, pp AS prev_year_profit,
+       {Q.pct('profit - pp', 'pp')} AS profit_growth_pct
+FROM (SELECT *, lag(revenue) OVER (ORDER BY year) AS pr, lag(profit) OVER (ORDER BY year) AS pp FROM ({_YEARLY}))
+ORDER BY year"""
+
+YOY_REVENUE_BRIEF_SQL = f"""
+SELECT year AS yr, revenue, pr AS prev_year, {Q.pct('revenue - pr', 'pr')} AS growth_pct
+FROM (SELECT *, lag(revenue) OVER (ORDER BY year) AS pr FROM ({_YEARLY})) ORDER BY yr"""
+
+CATEGORY_MOM_GROWTH_SQL = f"""
+SELECT category_name, month, revenue, prev AS prev_month, CAST(revenue - prev AS DECIMAL(22,2)) AS "change",
+       {Q.pct('revenue - prev', 'prev')} AS growth_pct
+FROM (SELECT *, lag(revenue) OVER (PARTITION BY category_id ORDER BY month) AS prev
+      FROM (SELECT category_id, category_name, {Q.month()} AS month, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue
+            FROM fact_sales JOIN {Q.PRODUCT_HIERARCHY} h USING (product_id) GROUP BY 1, 2, 3))
+ORDER BY category_name, month"""
+
+QUARTERLY_PERFORMANCE_SQL = f"""
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+       'Q' || CAST(quarter(order_date) AS VARCHAR) AS quarter_label, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS profit, {Q.pct('sum(profit)', 'sum(sales)')} AS margin_pct
+FROM fact_sales GROUP BY 1, 2, 3 ORDER BY 1, 2"""
+
+SALES_BY_WEEKDAY_SQL = f"""
+SELECT dayname(min(order_date)) AS day_of_week, CAST(dayofweek(order_date) + 1 AS INTEGER) AS day_num,
+       count(DISTINCT order_id) AS orders, CAST(sum(sales) AS DECIMAL(22,2)) AS revenue,
+       {Q.money_mean('sum(sales)', 'count(sales)')} AS avg_order_value
+FROM fact_sales GROUP BY dayofweek(order_date) ORDER BY 2"""
+
+SEASONAL_PATTERNS_SQL = f"""
+SELECT monthname(min(order_date)) AS month_name, CAST(month(order_date) AS INTEGER) AS month_num,
+       count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(profit) AS DECIMAL(22,2)) AS profit,
+       {Q.money_mean('sum(sales)', 'count(sales)')} AS avg_order_value,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS margin_pct,
+       CASE WHEN month(order_date) IN (12, 1, 2) THEN 'Winter' WHEN month(order_date) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(order_date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season
+FROM fact_sales GROUP BY month(order_date) ORDER BY 2"""
+
+DISCOUNT_IMPACT_SQL = f"""
+SELECT cat AS discount_category, count(*) AS transaction_count, CAST(sum(sales) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(round(sum(sales * (1 - discount)), 2) AS DECIMAL(22,2)) AS net_revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit, {Q.money_mean('sum(profit)', 'count(profit)')} AS avg_profit,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS profit_margin_pct
+FROM (SELECT *, CASE WHEN discount = 0 THEN 'No Discount' WHEN discount <= 0.2 THEN 'Low Discount'
+                     WHEN discount <= 0.5 THEN 'Medium Discount' ELSE 'High Discount' END AS cat FROM fact_sales)
+GROUP BY cat"""
+
+DISCOUNT_PROFITABILITY_SQL = f"""
+SELECT band AS discount_band, count(*) AS transactions, CAST(sum(sales) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(round(sum(sales * (1 - discount)), 2) AS DECIMAL(22,2)) AS net_revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       {Q.money_mean('sum(profit)', 'count(profit)')} AS avg_profit_per_transaction,
+       {Q.pct('sum(profit)', 'sum(sales)')} AS margin_pct,
+       CASE WHEN sum(sales) = 0 THEN 'ACCEPTABLE'
+            WHEN sign(sum(sales)) * sum(profit) * 100 < 0 THEN 'PROFIT DESTROYING'
+            WHEN sign(sum(sales)) * (sum(profit) * 100 - 5 * sum(sales)) < 0 THEN 'MARGIN ERODING'
+            ELSE 'ACCEPTABLE' END AS discount_health
+FROM (SELECT *, CASE WHEN discount = 0 THEN 'No Discount' WHEN discount <= 0.1 THEN '0-10%'
+                     WHEN discount <= 0.2 THEN '11-20%' WHEN discount <= 0.3 THEN '21-30%'
+                     WHEN discount <= 0.5 THEN '31-50%' ELSE '50%+' END AS band FROM fact_sales)
+GROUP BY band"""
+
+REPEAT_CUSTOMER_MIX_SQL = f"""
+SELECT ctype AS customer_type, count(*) AS customer_count,
+       {Q.count_pct('count(*)', 'sum(count(*)) OVER ()')} AS pct_of_customers
+FROM (SELECT customer_id, CASE WHEN n = 1 THEN 'One-Time' WHEN n <= 5 THEN 'Occasional (2-5)'
+                               WHEN n <= 10 THEN 'Regular (6-10)' ELSE 'Frequent (11+)' END AS ctype
+      FROM (SELECT customer_id, count(DISTINCT order_id) AS n FROM fact_sales GROUP BY 1))
+GROUP BY ctype"""
