@@ -399,3 +399,73 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def approx_customer_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate spend quartiles and 90th percentile per segment."""
     return segmentation.approx_customer_spend_quantiles(star_at(spark, root))
+
+
+# -- quality, audit and loading -------------------------------------------------------
+
+def _out_root(spark: SparkSession, out_root: str | None, label: str) -> str:
+    """The given output folder, else a new one under the session's checkpoint folder."""
+    from retailstar.session import fresh_path
+
+    return out_root or fresh_path(spark, label)
+
+
+def validate_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines failing the sales rule, with the first failing reason."""
+    from retailstar.operators.quality import validate_sales_lines as run
+
+    return run(star_at(spark, root))
+
+
+def star_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every constraint violation across the nine star tables."""
+    from retailstar.operators.quality import star_quality_report as run
+
+    return run(star_at(spark, root))
+
+
+def apply_sale_corrections(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply the corrections batch: a new fact version plus the audit log rows written."""
+    from pyspark.sql import functions as F
+
+    from retailstar.operators.audit import publish_corrections
+
+    out = _out_root(spark, out_root, "corrections")
+    fact = star_at(spark, root).fact_sales
+    corrections = spark.read.parquet(f"{root.rstrip('/')}/sale_corrections.parquet")
+    log = publish_corrections(fact, corrections, f"{out}/fact_sales.parquet", f"{out}/audit_log.parquet")
+    return log.select(
+        F.col("correction_id").cast("bigint"), F.col("table_name").cast("string"),
+        F.col("action_type").cast("string"), F.col("record_id").cast("bigint"),
+        F.col("old_value").cast("string"), F.col("new_value").cast("string"),
+        F.col("changed_at").cast("timestamp"),
+    )
+
+
+def _extract(spark: SparkSession, root: str) -> DataFrame:
+    from retailstar.sources.extract import read_extract
+
+    return read_extract(spark, f"{root.rstrip('/')}/sales_extract.parquet")
+
+
+def extract_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Extract lines that cannot be loaded, with the first rule broken, written to a quarantine table."""
+    from retailstar.operators.loading import Lookups, extract_quarantine as run
+
+    out = _out_root(spark, out_root, "quarantine")
+    return run(_extract(spark, root), Lookups.from_star(star_at(spark, root)), f"{out}/quarantine.parquet")
+
+
+def extract_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers, products and places named by the loadable extract lines."""
+    from retailstar.operators.loading import Lookups, extract_dimension_keys as run
+
+    return run(_extract(spark, root), Lookups.from_star(star_at(spark, root)))
+
+
+def warehouse_initial_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Build and publish the typed star from the flat extract and the lookups."""
+    from retailstar.operators.loading import Lookups, warehouse_initial_load as run
+
+    out = _out_root(spark, out_root, "warehouse")
+    return run(_extract(spark, root), Lookups.from_star(star_at(spark, root)), out)
