@@ -25,7 +25,7 @@ skipped on the next run.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +63,7 @@ class Lookups:
     dim_subcategory: DataFrame
     dim_ship_mode: DataFrame
     dim_order_priority: DataFrame
+    _small: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_star(cls, star: Star) -> "Lookups":
@@ -74,8 +75,9 @@ class Lookups:
         keys = [normal_form(F.col(c)).alias(f"_n_{c}") if dict(df.dtypes)[c] == "string" else F.col(c)
                 for c in key_cols]
         out = df.groupBy(*keys).agg(F.min(id_col).alias(id_col))
-        small = df.count() <= LOOKUP_BROADCAST_MAX_ROWS
-        return F.broadcast(out) if small else out
+        if name not in self._small:
+            self._small[name] = df.count() <= LOOKUP_BROADCAST_MAX_ROWS
+        return F.broadcast(out) if self._small[name] else out
 
 
 def _money(c: str) -> Column:
@@ -255,7 +257,7 @@ def fact_rows(accepted: DataFrame, resolved: DataFrame, first_sale_id: int | Non
         lines, _ = with_global_position(lines, [F.col("extract_line_id").asc()], "_pos")
         lines = lines.withColumn("sale_id", (F.col("_pos") + F.lit(first_sale_id - 1)).cast("bigint"))
     return lines.select(
-        "sale_id", F.rtrim("order_id").alias("order_id"), F.col("t_order_date").alias("order_date"),
+        "sale_id", "order_id", F.col("t_order_date").alias("order_date"),
         F.col("t_ship_date").alias("ship_date"), "customer_id", "product_id", "location_id", "ship_mode_id",
         "priority_id", F.col("t_quantity").alias("quantity"), F.col("t_sales").alias("sales"),
         F.col("t_discount").alias("discount"), F.col("t_profit").alias("profit"),
