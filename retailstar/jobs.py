@@ -469,3 +469,26 @@ def warehouse_initial_load(spark: SparkSession, root: str, out_root: str | None
 
     out = _out_root(spark, out_root, "warehouse")
     return run(_extract(spark, root), Lookups.from_star(star_at(spark, root)), out)
+
+
+# -- published tables ------------------------------------------------------------------
+
+def customer_profile_scored(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The scored marketing profile, written as a table for the marketing team and read back."""
+    out = _out_root(spark, out_root, "profiles")
+    profiles = segmentation.customer_profile_scored(star_at(spark, root), dt.date(2024, 10, 1))
+    return segmentation.publish_customer_profiles(profiles, f"{out}/customer_profile_scored.parquet")
+
+
+def nightly_report_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Recompute and publish every report, view and segmentation as dashboard tables."""
+    from retailstar.plans.refresh import nightly_report_refresh as run
+
+    return run(star_at(spark, root), _out_root(spark, out_root, "dashboards"))
+
+
+def executive_monthly_pack(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The month-end board pack computed from one snapshot of the fact."""
+    from retailstar.plans.refresh import executive_monthly_pack as run
+
+    return run(star_at(spark, root), _out_root(spark, out_root, "board-pack"))
