@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from retailstar.functions.text import is_blank, normal_form
 from retailstar.operators.ranking import with_global_position
@@ -281,6 +282,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A warehouse table read with its declared schema (so an empty table still reads)."""
+    schema = SCHEMAS[name]
+    if name in GROWING_TABLES:
+        schema = StructType(schema.fields + [StructField("load_batch", StringType(), True)])
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
 def _write_partitioned(df: DataFrame, path: str) -> None:
     """Replace only the load_batch partitions present in ``df`` (idempotent re-runs)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -330,13 +339,13 @@ def warehouse_initial_load(
     for table in _DIM_SPECS:
         rows = new_dimension_rows(accepted, table, None, 1, stamp)
         _write_partitioned(rows, table_path(root, table))
-        dims[table] = _with_normal_keys(spark.read.parquet(table_path(root, table)), table)
+        dims[table] = _with_normal_keys(read_warehouse_table(spark, root, table), table)
 
     resolved = resolve_keys(accepted, dims)
     fact = fact_rows(accepted, resolved, None, stamp)
     _write_partitioned(fact.drop("extract_line_id").sortWithinPartitions("order_date"), table_path(root, "fact_sales"))
 
-    written = {t: spark.read.parquet(table_path(root, t)) for t in GROWING_TABLES}
+    written = {t: read_warehouse_table(spark, root, t) for t in GROWING_TABLES}
     expected = {"fact_sales": accepted.count()}
     keys = dimension_keys(accepted).groupBy("dimension").count().collect()
     for r in keys:
@@ -378,7 +387,7 @@ def incremental_sales_append(
     """
     spark = extract.sparkSession
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
-    star = Star(**{n: spark.read.parquet(table_path(root, n)) for n in
+    star = Star(**{n: read_warehouse_table(spark, root, n) for n in
                    ["fact_sales", "dim_customer", "dim_product", "dim_location", *LOOKUP_TABLES]})
     done = _applied_batches(spark, root)
     if done is not None:
