@@ -60,7 +60,7 @@ def customer_totals(star: Star, join_dim: bool = True) -> DataFrame:
     )
     if not join_dim:
         return per_customer
-    cust = star.dim_customer.select("customer_id", "customer_code", "customer_name", "segment")
+    cust = star.dim("dim_customer").select("customer_id", "customer_code", "customer_name", "segment")
     return per_customer.join(cust, "customer_id")
 
 

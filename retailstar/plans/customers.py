@@ -85,8 +85,8 @@ def above_average_sales(star: Star, n: int | None = 20) -> DataFrame:
     """
     stats = star.fact_sales.agg(F.struct(F.sum("sales").alias("s"), F.count("sales").alias("c"))).scalar()
     above = star.fact_sales.where(F.col("sales") * stats.getField("c") > stats.getField("s"))
-    cust = star.dim_customer.select("customer_id", "customer_name")
-    prod = star.dim_product.select("product_id", "product_name")
+    cust = star.dim("dim_customer").select("customer_id", "customer_name")
+    prod = star.dim("dim_product").select("product_id", "product_name")
     lines = above.select("sale_id", "order_id", "order_date", "customer_id", "product_id",
                          F.col("sales").alias("sale_amount"), "profit").join(cust, "customer_id").join(prod, "product_id")
     out = top_n(lines, n, by_id_desc("sale_amount", "sale_id"))
@@ -110,7 +110,7 @@ def _category_breadth(star: Star) -> DataFrame:
 
 def cross_category_buyers(star: Star, min_categories: int = 2, n: int | None = 20) -> DataFrame:
     per = _category_breadth(star).where(F.col("categories") >= min_categories)
-    cust = star.dim_customer.select("customer_id", "customer_name", "segment")
+    cust = star.dim("dim_customer").select("customer_id", "customer_name", "segment")
     scored = per.join(cust, "customer_id").select(
         "customer_id", "customer_name", "segment", F.col("categories").alias("categories_purchased"),
         F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue"),
@@ -129,7 +129,7 @@ def all_category_buyers(star: Star, categories: int = 4, n: int | None = 20) ->
         F.size(F.collect_set("category_id")).cast("bigint").alias("category_count"),
         M.revenue("total_spent"),
     ).where(F.col("category_count") == categories)
-    cust = star.dim_customer.select("customer_id", "customer_name", "segment")
+    cust = star.dim("dim_customer").select("customer_id", "customer_name", "segment")
     scored = per.join(cust, "customer_id")
     out = top_n(scored, n, by_id_desc("total_spent", "customer_id"))
     return typed(out, [("customer_id", "bigint"), ("customer_name", "string"), ("segment", "string"),
@@ -144,9 +144,9 @@ def top_customer_per_region(star: Star) -> DataFrame:
     found with a second aggregate and a join rather than a ranking window.
     """
     per_loc = star.fact_sales.groupBy("location_id", "customer_id").agg(F.sum("sales").alias("_s"))
-    cust = star.dim_customer.select("customer_id", "customer_name")
+    cust = star.dim("dim_customer").select("customer_id", "customer_name")
     per_region = (
-        per_loc.join(star.dim_location.select("location_id", "region"), "location_id")
+        per_loc.join(star.dim("dim_location").select("location_id", "region"), "location_id")
         .join(cust, "customer_id")
         .groupBy("region", "customer_id", "customer_name")
         .agg(F.sum("_s").alias("total_sales"))
@@ -212,7 +212,7 @@ def customer_order_gaps(star: Star, n: int | None = 30) -> DataFrame:
     largest customer's partition is bounded by the calendar, not by its lines.
     """
     dates = star.fact_sales.select("customer_id", "order_date").distinct()
-    dates = dates.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
+    dates = dates.join(star.dim("dim_customer").select("customer_id", "customer_name"), "customer_id")
     w = Window.partitionBy("customer_id").orderBy("order_date")
     gaps = (
         dates.withColumn("prev_order_date", F.lag("order_date").over(w))
@@ -267,7 +267,7 @@ def customer_360_view(
         F.size(F.collect_set("category_id")).cast("bigint").alias("categories_purchased"),
         F.size(F.collect_set("subcategory_id")).cast("bigint").alias("subcategories_purchased"),
     )
-    cust = star.dim_customer.select("customer_id", "customer_code", "customer_name", "segment")
+    cust = star.dim("dim_customer").select("customer_id", "customer_code", "customer_name", "segment")
     out = per.join(cust, "customer_id").select(
         "customer_id", "customer_code", "customer_name", "segment", "total_orders", "total_units",
         "total_revenue", "total_profit", M.money_mean("total_revenue", "_n").alias("avg_order_value"),

@@ -145,7 +145,7 @@ def product_percentiles(star: Star, n: int | None = 30) -> DataFrame:
     sub = star.lookup("dim_subcategory").select("subcategory_id", "subcategory_name")
     per_product = (
         star.fact_sales.groupBy("product_id").agg(F.sum("sales").alias("total_sales"))
-        .join(star.dim_product.select("product_id", "product_name", "subcategory_id"), "product_id")
+        .join(star.dim("dim_product").select("product_id", "product_name", "subcategory_id"), "product_id")
         .join(sub, "subcategory_id")
     )
     order = by_id_desc("total_sales", "product_id")
@@ -180,7 +180,7 @@ def subcategory_rank_comparison(star: Star) -> DataFrame:
     sub = star.lookup("dim_subcategory").select("subcategory_id", "subcategory_name")
     per_name = (
         star.fact_sales.groupBy("product_id").agg(F.sum("sales").alias("revenue"))
-        .join(star.dim_product.select("product_id", "subcategory_id"), "product_id")
+        .join(star.dim("dim_product").select("product_id", "subcategory_id"), "product_id")
         .join(sub, "subcategory_id")
         .groupBy("subcategory_name").agg(F.sum("revenue").alias("revenue"))
     )
@@ -320,7 +320,7 @@ def product_name_search(star: Star, terms: Sequence[str] = ("Red", "widget")) ->
     )
     hits = F.size(F.array_intersect(words, F.array(*[F.lit(t) for t in wanted])))
     out = (
-        star.dim_product.select("product_id", "product_name", hits.alias("matched_terms"))
+        star.dim("dim_product").select("product_id", "product_name", hits.alias("matched_terms"))
         .where(F.col("matched_terms") > 0)
         .orderBy(F.col("matched_terms").desc(), "product_id")
     )

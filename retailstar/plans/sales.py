@@ -117,7 +117,7 @@ def top_products(star: Star, n: int | None = 10) -> DataFrame:
 
 def sales_by_region(star: Star) -> DataFrame:
     """Per region text, pooled across markets; a place without a market still counts."""
-    loc = star.dim_location.select("location_id", "region")
+    loc = star.dim("dim_location").select("location_id", "region")
     agg = (
         star.fact_sales.select("location_id", "order_id", "sales", "profit")
         .join(loc, "location_id")

@@ -93,7 +93,7 @@ def approx_customer_spend_quantiles(
     """
     spend = (
         star.fact_sales.groupBy("customer_id").agg(F.sum("sales").alias("spend"))
-        .join(star.dim_customer.select("customer_id", "segment"), "customer_id")
+        .join(star.dim("dim_customer").select("customer_id", "segment"), "customer_id")
     )
     qs = F.percentile_approx(F.col("spend").cast("double"), list(quantiles), accuracy)
     agg = spend.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), qs.alias("_q"))

@@ -4,15 +4,15 @@ Tables are read from a folder holding ``<table>.parquet`` (a file or a folder
 of part files). Reads are lazy, so Catalyst prunes columns and pushes filters
 into each Parquet scan.
 
-Join strategy: the fixed-size lookup dimensions (market, category,
-subcategory, ship mode, priority) are broadcast, but only after their row
-count is checked against ``LOOKUP_BROADCAST_MAX_ROWS``; beyond it they join
-like any other table. Customer, product and location grow with the data, so
-they are never hinted: reports aggregate the fact on the foreign key first
-where the grain allows, and otherwise leave the choice between a broadcast and
-a shuffle join to Spark's size statistics and adaptive execution, which also
-splits skewed join partitions (one customer or product may hold a large share
-of all lines).
+Join strategy: the fact is never broadcast. The fixed-size lookup dimensions
+(market, category, subcategory, ship mode, priority) are broadcast after
+their row count is checked against ``LOOKUP_BROADCAST_MAX_ROWS``. Customer,
+product and location grow with the data: they are broadcast only while their
+checked row count is within ``DIMENSION_BROADCAST_MAX_ROWS``; past it they
+join by shuffle, and adaptive execution splits skewed join partitions (one
+customer or product may hold a large share of all lines). Reports aggregate
+the fact on the foreign key before the dimension join wherever the grain
+allows, so most dimension joins see one row per key.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from retailstar.schema import LOOKUP_TABLES, STAR_TABLES
 
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
+# Customer, product and location rows are narrow; up to this many rows a
+# dimension is broadcast to the fact instead of shuffling the fact to it.
+DIMENSION_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,23 +64,34 @@ class Star:
     # -- lookups -------------------------------------------------------------
 
     def is_small(self, name: str) -> bool:
-        """Whether a lookup dimension's row count is within the broadcast bound.
+        """Whether a dimension's row count is within its broadcast bound.
 
         The count runs once per Star; on Parquet it reads only file footers.
+        The fact is never broadcast.
         """
-        if name not in LOOKUP_TABLES:
+        if name == "fact_sales":
             return False
         if name not in self._small:
-            self._small[name] = self.table(name).count() <= LOOKUP_BROADCAST_MAX_ROWS
+            bound = LOOKUP_BROADCAST_MAX_ROWS if name in LOOKUP_TABLES else DIMENSION_BROADCAST_MAX_ROWS
+            self._small[name] = self.table(name).count() <= bound
         return self._small[name]
 
+    def dim(self, name: str) -> DataFrame:
+        """A growing dimension, hinted for broadcast only if its checked row count is within bound.
+
+        Past the bound it joins by shuffle; adaptive execution then splits any
+        skewed join partition (a best-selling product, the wholesale customer).
+        """
+        df = self.table(name)
+        return F.broadcast(df) if self.is_small(name) else df
+
     def lookup(self, name: str) -> DataFrame:
         """A lookup dimension, broadcast if its checked row count is small."""
         df = self.table(name)
         return F.broadcast(df) if self.is_small(name) else df
 
     def broadcast_if(self, df: DataFrame, bounded_by: str) -> DataFrame:
-        """Broadcast ``df`` when it has at most one row per row of a small lookup."""
+        """Broadcast ``df`` when it has at most one row per row of a dimension within its bound."""
         return F.broadcast(df) if self.is_small(bounded_by) else df
 
     # -- join paths ------------------------------------------------------------
@@ -86,26 +100,28 @@ class Star:
         """product_id with its subcategory and category (inner joins)."""
         sub = self.lookup("dim_subcategory").select("subcategory_id", "subcategory_name", "category_id")
         cat = self.lookup("dim_category").select("category_id", "category_name")
-        return (
+        hierarchy = (
             self.dim_product.select("product_id", "product_code", "product_name", "subcategory_id")
             .join(sub, "subcategory_id")
             .join(cat, "category_id")
         )
+        return self.broadcast_if(hierarchy, "dim_product")
 
     def location_market(self) -> DataFrame:
         """location_id with its place and market (inner join: no market, no row)."""
         market = self.lookup("dim_market").select("market_id", "market_name", "market_code")
-        return (
+        places = (
             self.dim_location.select("location_id", "city", "state", "country", "region", "market_id")
             .join(market, "market_id")
         )
+        return self.broadcast_if(places, "dim_location")
 
     def sales_with_products(self, *fact_cols: str) -> DataFrame:
         """Fact lines with their product hierarchy; lines without one drop out."""
         return self.fact_sales.select("product_id", *fact_cols).join(self.product_hierarchy(), "product_id")
 
     def sales_with_customers(self, *fact_cols: str) -> DataFrame:
-        cust = self.dim_customer.select("customer_id", "customer_code", "customer_name", "segment")
+        cust = self.dim("dim_customer").select("customer_id", "customer_code", "customer_name", "segment")
         return self.fact_sales.select("customer_id", *fact_cols).join(cust, "customer_id")
 
     def sales_with_markets(self, *fact_cols: str) -> DataFrame:
