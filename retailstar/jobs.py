@@ -10,7 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.plans import customers, executive, geography, products, sales, segmentation, shipping, trends
+from retailstar.plans import (
+    customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
+)
 from retailstar.sources.star import Star, load_star
 
 _STARS: dict[tuple[int, str], Star] = {}
@@ -492,3 +494,20 @@ def executive_monthly_pack(spark: SparkSession, root: str, out_root: str | None
     from retailstar.plans.refresh import executive_monthly_pack as run
 
     return run(star_at(spark, root), _out_root(spark, out_root, "board-pack"))
+
+
+# -- findings --------------------------------------------------------------------------
+
+def top_product_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue share of the twenty best-selling products."""
+    return findings.top_product_revenue_share(star_at(spark, root), 20)
+
+
+def regional_discount_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Discounting and margin per market and region."""
+    return findings.regional_discount_analysis(star_at(spark, root))
+
+
+def q4_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Fourth-quarter share of each year's revenue."""
+    return findings.q4_revenue_share(star_at(spark, root))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from retailstar.plans import customers, executive, geography, products, sales, segmentation, shipping, trends
+from retailstar.plans import (
+    customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
+)
 
 
 def _collect(*modules: ModuleType) -> dict[str, str]:
@@ -21,4 +23,6 @@ def _collect(*modules: ModuleType) -> dict[str, str]:
     return found
 
 
-ORACLE_SQL: dict[str, str] = _collect(sales, trends, products, customers, geography, shipping, executive, segmentation)
+ORACLE_SQL: dict[str, str] = _collect(
+    sales, trends, products, customers, geography, shipping, executive, segmentation, findings
+)

@@ -17,12 +17,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.plans import customers, executive, geography, products, sales, segmentation, shipping, trends
+from retailstar.plans import (
+    customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
+)
 from retailstar.sources.star import Star
 
 # Every dashboard table, by name, with its default parameters.
@@ -88,6 +89,9 @@ DASHBOARD_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "rfm_segment_summary": segmentation.rfm_segment_summary,
     "cohort_retention": segmentation.cohort_retention,
     "customer_profile_scored": segmentation.customer_profile_scored,
+    "top_product_revenue_share": findings.top_product_revenue_share,
+    "regional_discount_analysis": findings.regional_discount_analysis,
+    "q4_revenue_share": findings.q4_revenue_share,
 }
 
 
