@@ -16,15 +16,17 @@ Steps, each a distributed job:
 
 Warehouse layout: each table is ``<root>/<table>.parquet``. The growing
 tables (fact, customer, product, location) are partitioned by
-``load_batch``; a batch's rows are written with dynamic partition overwrite,
-so re-running a batch after a failure replaces its own partition instead of
-duplicating it. Applied batches are recorded in ``load_batches.parquet`` and
-skipped on the next run.
+``load_batch``, one value per load run. The run's id is derived from the set
+of extract batches it applies, and its rows are written with dynamic partition
+overwrite, so re-running a failed load replaces its own partition instead of
+duplicating it. Applied extract batches are recorded in
+``load_batches.parquet`` and skipped on the next run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -52,7 +54,12 @@ REQUIRED_FIELDS = [
     "product_name", "city", "state", "country", "region", "quantity", "sales", "discount", "profit",
 ]
 MAX_NAME_LENGTH = 255
+INITIAL_LOAD = "initial"
 GROWING_TABLES = ["fact_sales", "dim_customer", "dim_product", "dim_location"]
+RESOLVED_SCHEMA = (
+    "extract_line_id bigint, customer_id bigint, product_id bigint, location_id bigint, "
+    "is_new_customer boolean, is_new_product boolean, is_new_location boolean"
+)
 
 
 @dataclass
@@ -220,23 +227,21 @@ def existing_keys(dim: DataFrame, table: str) -> DataFrame:
 
 
 def new_dimension_rows(accepted: DataFrame, table: str, known: DataFrame | None, first_id: int,
-                       loaded_at: Column) -> DataFrame:
+                       loaded_at: Column, load_batch: str) -> DataFrame:
     """One new row per unknown natural key, ids first_id, first_id + 1, ... in key order.
 
-    Survivor attributes come from the key's earliest line (lowest extract_line_id);
-    the key's batch is that line's batch.
+    Survivor attributes come from the key's earliest line (lowest extract_line_id).
     """
     id_col, key_cols, attrs = _DIM_SPECS[table]
     per_key = accepted.groupBy(*key_cols).agg(
-        F.min_by(F.struct(*[F.col(a) for a in attrs], F.col("batch_id").alias("load_batch")),
-                 F.col("extract_line_id")).alias("_first")
+        F.min_by(F.struct(*[F.col(a) for a in attrs]), F.col("extract_line_id")).alias("_first")
     )
     if known is not None:
         per_key = per_key.join(known.select(*key_cols), key_cols, "left_anti")
     numbered, _ = with_global_position(per_key, [F.col(k).asc() for k in key_cols], "_pos")
     out = numbered.select(
         (F.col("_pos") + F.lit(first_id - 1)).cast("bigint").alias(id_col), *key_cols, "_first.*"
-    ).withColumn("created_at", loaded_at)
+    ).withColumn("created_at", loaded_at).withColumn("load_batch", F.lit(load_batch))
     if table == "dim_customer":
         return out.select("customer_id", F.col("n_customer_code").alias("customer_code"),
                           F.rtrim("customer_name").alias("customer_name"), F.rtrim("segment").alias("segment"),
@@ -249,7 +254,8 @@ def new_dimension_rows(accepted: DataFrame, table: str, known: DataFrame | None,
                       "created_at", "load_batch")
 
 
-def fact_rows(accepted: DataFrame, resolved: DataFrame, first_sale_id: int | None, loaded_at: Column) -> DataFrame:
+def fact_rows(accepted: DataFrame, resolved: DataFrame, first_sale_id: int | None, loaded_at: Column,
+              load_batch: str) -> DataFrame:
     """Typed fact lines; sale_id is the extract line id on an initial load, else numbered after first_sale_id."""
     lines = accepted.join(resolved, "extract_line_id")
     if first_sale_id is None:
@@ -263,7 +269,7 @@ def fact_rows(accepted: DataFrame, resolved: DataFrame, first_sale_id: int | Non
         "priority_id", F.col("t_quantity").alias("quantity"), F.col("t_sales").alias("sales"),
         F.col("t_discount").alias("discount"), F.col("t_profit").alias("profit"),
         F.col("t_shipping_cost").alias("shipping_cost"), loaded_at.alias("created_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"), F.col("batch_id").alias("load_batch"),
+        F.lit(None).cast("timestamp").alias("updated_at"), F.lit(load_batch).alias("load_batch"),
         "extract_line_id",
     )
 
@@ -296,7 +302,7 @@ def _write_partitioned(df: DataFrame, path: str) -> None:
      .partitionBy("load_batch").parquet(path))
 
 
-def publish_warehouse(star: Star, root: str, batch: str = "initial") -> None:
+def publish_warehouse(star: Star, root: str, batch: str = INITIAL_LOAD) -> None:
     """Write a star into the warehouse layout under ``root``.
 
     The growing tables are sorted by their key within partitions and written
@@ -337,12 +343,12 @@ def warehouse_initial_load(
         getattr(lookups, name).write.mode("overwrite").parquet(table_path(root, name))
     dims = {}
     for table in _DIM_SPECS:
-        rows = new_dimension_rows(accepted, table, None, 1, stamp)
+        rows = new_dimension_rows(accepted, table, None, 1, stamp, INITIAL_LOAD)
         _write_partitioned(rows, table_path(root, table))
         dims[table] = _with_normal_keys(read_warehouse_table(spark, root, table), table)
 
     resolved = resolve_keys(accepted, dims)
-    fact = fact_rows(accepted, resolved, None, stamp)
+    fact = fact_rows(accepted, resolved, None, stamp, INITIAL_LOAD)
     _write_partitioned(fact.drop("extract_line_id").sortWithinPartitions("order_date"), table_path(root, "fact_sales"))
 
     written = {t: read_warehouse_table(spark, root, t) for t in GROWING_TABLES}
@@ -392,23 +398,27 @@ def incremental_sales_append(
     done = _applied_batches(spark, root)
     if done is not None:
         extract = extract.join(done.select("batch_id"), "batch_id", "left_anti")
-    batches = extract.select("batch_id").distinct()
+    # One partition per run, named by the extract batches it applies; the list is one id per daily file.
+    batch_ids = sorted(r[0] for r in extract.select("batch_id").distinct().collect())
+    if not batch_ids:
+        return spark.createDataFrame([], RESOLVED_SCHEMA)
+    run_id = "load-" + hashlib.sha1("\n".join(batch_ids).encode()).hexdigest()[:16]
 
     typed = type_extract(extract, Lookups.from_star(star)).checkpoint(eager=True)
     accepted, quarantined = split_extract(typed)
     if on_error == "fail" and not quarantined.isEmpty():
         raise ValueError("rejected lines in the batch; nothing was written")
 
-    # Rows of earlier attempts at these same batches are replaced, not counted as existing.
+    # Rows of an earlier attempt at this same run are replaced, not counted as existing.
     def before(df: DataFrame) -> DataFrame:
-        return df.join(batches.withColumnRenamed("batch_id", "load_batch"), "load_batch", "left_anti")
+        return df.where(F.col("load_batch") != F.lit(run_id))
 
     resolved_dims, flags = {}, {}
     for table, (id_col, key_cols, _) in _DIM_SPECS.items():
         current = before(star.table(table))
         known = existing_keys(current, table)
         first_id = (current.agg(F.max(id_col)).first()[0] or 0) + 1
-        new_rows = new_dimension_rows(accepted, table, known, first_id, stamp)
+        new_rows = new_dimension_rows(accepted, table, known, first_id, stamp, run_id)
         _write_partitioned(new_rows, table_path(root, table))
         # New rows carry ids from a checkpointed numbering, so they are stable to reuse here.
         fresh = _with_normal_keys(new_rows, table).select(*key_cols, id_col)
@@ -423,10 +433,13 @@ def incremental_sales_append(
 
     first_sale_id = (before(star.fact_sales).agg(F.max("sale_id")).first()[0] or 0) + 1
     fact = fact_rows(accepted, resolved.select("extract_line_id", "customer_id", "product_id", "location_id"),
-                     first_sale_id, stamp)
+                     first_sale_id, stamp, run_id)
     _write_partitioned(fact.drop("extract_line_id").sortWithinPartitions("order_date"), table_path(root, "fact_sales"))
     quarantine_rows(quarantined).write.mode("append").parquet(table_path(root, "quarantine"))
-    batch_log = accepted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines")).withColumn("applied_at", stamp)
+    batch_log = (
+        typed.groupBy("batch_id").agg(F.count_if(F.col("reject_reason").isNull()).alias("lines"))
+        .withColumn("load_batch", F.lit(run_id)).withColumn("applied_at", stamp)
+    )
     batch_log.write.mode("append").parquet(table_path(root, "load_batches"))
     return resolved.select(
         F.col("extract_line_id").cast("bigint"), F.col("customer_id").cast("bigint"),
