@@ -13,17 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from retailstar.plans import (
     customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
 )
+from retailstar.schema import LOOKUP_TABLES
 from retailstar.sources.star import Star, load_star
 
-_STARS: dict[tuple[int, str], Star] = {}
+_LOOKUP_CHECKS: dict[str, dict] = {}
 
 
 def star_at(spark: SparkSession, root: str) -> Star:
-    """The star under ``root`` for this session, reused across jobs."""
-    key = (id(spark), root)
-    if key not in _STARS:
-        _STARS[key] = load_star(spark, root)
-    return _STARS[key]
+    """A fresh read of the star under ``root``.
+
+    Each job lists the table files again, so a job run after a load sees the
+    loaded rows. Only the size checks of the fixed-size lookup tables are
+    remembered per root; growing dimensions are re-checked by every job.
+    """
+    star = load_star(spark, root)
+    remembered = _LOOKUP_CHECKS.setdefault(root, {})
+    star._small.update(remembered)
+    star._small = _LookupMemo(star._small, remembered)
+    return star
+
+
+class _LookupMemo(dict):
+    """A Star's size checks that also records lookup-table results for later jobs."""
+
+    def __init__(self, current: dict, remembered: dict):
+        super().__init__(current)
+        self._remembered = remembered
+
+    def __setitem__(self, name: str, small: bool) -> None:
+        super().__setitem__(name, small)
+        if name in LOOKUP_TABLES:
+            self._remembered[name] = small
 
 
 # -- headline and core sales ----------------------------------------------------

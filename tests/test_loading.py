@@ -138,3 +138,16 @@ def test_fail_mode_writes_nothing(spark, tmp_path):
         incremental_sales_append(extract, root, on_error="fail")
     assert read_warehouse_table(spark, root, "fact_sales").count() == 0
     assert read_warehouse_table(spark, root, "dim_customer").count() == 3
+
+
+def test_jobs_see_rows_appended_after_an_earlier_job(spark, tmp_path):
+    from retailstar import jobs
+    from tests.builders import line
+
+    root = str(tmp_path / "wh")
+    publish_warehouse(make_star(spark, [line(1, sales="5.00")]), root)
+    before = jobs.load_totals_check(spark, root).first()
+    extract = spark.createDataFrame([ext(1), ext(2, sales="1.00")], EXTRACT_SCHEMA)
+    incremental_sales_append(extract, root)
+    after = jobs.load_totals_check(spark, root).first()
+    assert str(before["total_revenue"]) == "5.00" and str(after["total_revenue"]) == "26.00"
