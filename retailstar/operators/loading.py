@@ -296,9 +296,16 @@ def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def _write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace only the load_batch partitions present in ``df`` (idempotent re-runs)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_partitioned(df: DataFrame, path: str, sort_by: str | None = None) -> None:
+    """Replace only the load_batch partitions present in ``df`` (idempotent re-runs).
+
+    Rebalancing on the partition column lets adaptive execution cut the run's
+    rows into right-sized files rather than one small file per task.
+    """
+    out = df.hint("rebalance", "load_batch")
+    if sort_by:
+        out = out.sortWithinPartitions(sort_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_batch").parquet(path))
 
 
@@ -313,7 +320,7 @@ def publish_warehouse(star: Star, root: str, batch: str = INITIAL_LOAD) -> None:
     for name in GROWING_TABLES:
         df = star.table(name).select(*SCHEMAS[name].fieldNames()).withColumn("load_batch", F.lit(batch))
         key = "order_date" if name == "fact_sales" else SCHEMAS[name].fields[0].name
-        _write_partitioned(df.sortWithinPartitions(key), table_path(root, name))
+        _write_partitioned(df, table_path(root, name), key)
 
 
 def _with_normal_keys(dim_rows: DataFrame, table: str) -> DataFrame:
@@ -349,7 +356,7 @@ def warehouse_initial_load(
 
     resolved = resolve_keys(accepted, dims)
     fact = fact_rows(accepted, resolved, None, stamp, INITIAL_LOAD)
-    _write_partitioned(fact.drop("extract_line_id").sortWithinPartitions("order_date"), table_path(root, "fact_sales"))
+    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), "order_date")
 
     written = {t: read_warehouse_table(spark, root, t) for t in GROWING_TABLES}
     expected = {"fact_sales": accepted.count()}
@@ -434,7 +441,7 @@ def incremental_sales_append(
     first_sale_id = (before(star.fact_sales).agg(F.max("sale_id")).first()[0] or 0) + 1
     fact = fact_rows(accepted, resolved.select("extract_line_id", "customer_id", "product_id", "location_id"),
                      first_sale_id, stamp, run_id)
-    _write_partitioned(fact.drop("extract_line_id").sortWithinPartitions("order_date"), table_path(root, "fact_sales"))
+    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), "order_date")
     quarantine_rows(quarantined).write.mode("append").parquet(table_path(root, "quarantine"))
     batch_log = (
         typed.groupBy("batch_id").agg(F.count_if(F.col("reject_reason").isNull()).alias("lines"))

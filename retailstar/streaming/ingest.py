@@ -7,8 +7,12 @@ batch load, and in each micro-batch:
 * appends accepted lines to ``accepted.parquet`` and rejected ones, with
   their reason, to ``quarantine.parquet``;
 * recomputes daily revenue per market (``daily_market_revenue.parquet``)
-  for exactly the order days the micro-batch touched, so a late line updates
-  its own order day however late it arrives.
+  for the order months the micro-batch touched, so a late line updates its
+  own order day however late it arrives.
+
+Both tables are partitioned by order month: a late line then adds a file to
+its month rather than a directory per day, and a refresh reads only the
+touched months (partition pruning through a semi join on the month).
 
 Exactly once: the dedupe state and the source progress live in the stream's
 checkpoint, and every write replaces only partitions named by the
@@ -46,7 +50,14 @@ def _paths(out_root: str) -> dict[str, str]:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    """Replace only the partitions present in ``df``.
+
+    The rebalance hint groups rows by partition value before the write and
+    lets adaptive execution split a large partition and merge small ones, so
+    each partition gets a few right-sized files instead of one per task.
+    """
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))
 
 
 def daily_market_revenue(accepted: DataFrame) -> DataFrame:
@@ -72,19 +83,23 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, lookups: Lookups, out_r
             "market_code", F.col("t_quantity").alias("quantity"), F.col("t_sales").alias("sales"),
             F.col("t_discount").alias("discount"), F.col("t_profit").alias("profit"),
             F.col("t_shipping_cost").alias("shipping_cost"),
-        ).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        _overwrite_partitions(lines, paths["accepted"], "order_date", "epoch")
+        ).withColumn("order_month", F.date_format("order_date", "yyyy-MM")).withColumn(
+            "epoch", F.lit(epoch_id).cast("bigint")
+        )
+        _overwrite_partitions(lines, paths["accepted"], "order_month", "epoch")
         _overwrite_partitions(
             quarantine_rows(quarantined).withColumn("epoch", F.lit(epoch_id).cast("bigint")),
             paths["quarantine"], "epoch",
         )
-        touched = lines.select("order_date").distinct()
+        touched = lines.select("order_month").distinct()
         if touched.isEmpty():
             return
-        # The semi join on the partition column lets dynamic partition pruning read only touched days.
+        # The semi join on the partition column lets dynamic partition pruning read only touched months.
         all_lines = spark.read.parquet(paths["accepted"])
-        refreshed = daily_market_revenue(all_lines.join(touched, "order_date", "left_semi"))
-        _overwrite_partitions(refreshed, paths["daily"], "order_date")
+        refreshed = daily_market_revenue(all_lines.join(touched, "order_month", "left_semi")).withColumn(
+            "order_month", F.date_format("order_date", "yyyy-MM")
+        )
+        _overwrite_partitions(refreshed, paths["daily"], "order_month")
     finally:
         typed.unpersist()
 
