@@ -21,7 +21,7 @@ helpers give the same answers with distributed work:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,3 +120,27 @@ def with_competition_rank(df: DataFrame, value: str, key: str, name: str, descen
     positioned, total = with_global_position(df, [v, F.col(key).asc()], "_position")
     first = positioned.groupBy(value).agg(F.min("_position").alias(name))
     return positioned.drop("_position").join(first, value), total
+
+
+def top_n_surviving(
+    candidates: DataFrame, n: int, order: Sequence[Column], attach: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The first n rows, in ``order``, of ``attach(candidates)``, joining only a top cut.
+
+    ``attach`` may only drop rows (inner joins to tables with unique keys) and
+    must keep ``order``'s columns. Rather than joining every candidate, take the
+    top k candidates, attach, and widen k fourfold until n rows survive or the
+    candidates run out; each round is a distributed top-k plus a join of at
+    most k rows. ``order`` must be a total order.
+    """
+    k = max(n, 1)
+    while True:
+        head = candidates.orderBy(*order).limit(k).persist()
+        try:
+            exhausted = head.count() < k
+            enough = attach(head).count() >= n
+        finally:
+            head.unpersist()
+        if enough or exhausted:
+            return attach(candidates.orderBy(*order).limit(k)).orderBy(*order).limit(n)
+        k *= 4

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from retailstar.functions import labels as LB
 from retailstar.functions import measures as M
 from retailstar.functions import sqltext as Q
-from retailstar.operators.ranking import sum_at_or_above, top_n, with_ntile
+from retailstar.operators.ranking import sum_at_or_above, top_n, top_n_surviving, with_ntile
 from retailstar.plans.common import by_id_desc, customer_totals, typed
 from retailstar.sources.star import Star
 
@@ -77,19 +77,32 @@ def customer_tiering(star: Star, tiers: Sequence[float] = LB.DEFAULT_TIERS) -> D
     return typed(out, [("customer_id", "bigint"), ("total_sales", M.MONEY_SUM), ("customer_tier", "string")])
 
 
-def above_average_sales(star: Star, n: int | None = 20) -> DataFrame:
+def above_average_sales(star: Star, n: int | None = 20, precut: bool | None = None) -> DataFrame:
     """The n largest lines among those above the exact mean line value.
 
     sales > sum / count is tested as sales x count > sum, with both totals
-    from one scalar aggregate, so no rounded mean is involved.
+    from one scalar aggregate, so no rounded mean is involved. When the
+    customer or product table is too large to broadcast, only a top cut of the
+    qualifying lines is joined to them (``precut``), instead of shuffling
+    every qualifying line to the dimension joins.
     """
     stats = star.fact_sales.agg(F.struct(F.sum("sales").alias("s"), F.count("sales").alias("c"))).scalar()
-    above = star.fact_sales.where(F.col("sales") * stats.getField("c") > stats.getField("s"))
+    above = star.fact_sales.where(F.col("sales") * stats.getField("c") > stats.getField("s")).select(
+        "sale_id", "order_id", "order_date", "customer_id", "product_id", F.col("sales").alias("sale_amount"), "profit"
+    )
     cust = star.dim("dim_customer").select("customer_id", "customer_name")
     prod = star.dim("dim_product").select("product_id", "product_name")
-    lines = above.select("sale_id", "order_id", "order_date", "customer_id", "product_id",
-                         F.col("sales").alias("sale_amount"), "profit").join(cust, "customer_id").join(prod, "product_id")
-    out = top_n(lines, n, by_id_desc("sale_amount", "sale_id"))
+
+    def attach(lines: DataFrame) -> DataFrame:
+        return lines.join(cust, "customer_id").join(prod, "product_id")
+
+    order = by_id_desc("sale_amount", "sale_id")
+    if precut is None:
+        precut = not (star.is_small("dim_customer") and star.is_small("dim_product"))
+    if n is not None and precut:
+        out = top_n_surviving(above, n, order, attach)
+    else:
+        out = top_n(attach(above), n, order)
     return typed(out, [("sale_id", "bigint"), ("order_id", "string"), ("order_date", "date"),
                        ("customer_name", "string"), ("sale_amount", "decimal(12,2)"),
                        ("profit", "decimal(12,2)"), ("product_name", "string")])

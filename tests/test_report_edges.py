@@ -192,3 +192,20 @@ def test_product_search_whole_words(spark):
     star = make_star(spark, [line(1)], dim_product=prods)
     got = {r["product_id"]: r["matched_terms"] for r in rows(products.product_name_search(star, ["red", "WIDGET", "Red"]))}
     assert got == {1: 2, 3: 2}
+
+
+def test_precut_top_lines_match_full_join(spark):
+    from retailstar.operators.ranking import top_n_surviving
+
+    # Lines 6 and 7 (the largest) have no customer row, so the first cut of four must widen.
+    lines = [line(i, sales=f"{100 + i}.00", customer_id=(99 if i in (6, 7) else 1)) for i in range(1, 8)]
+    lines += [line(20 + i, sales="1.00") for i in range(10)]
+    star = make_star(spark, lines)
+    full = rows(customers.above_average_sales(star, 4, precut=False))
+    cut = rows(customers.above_average_sales(star, 4, precut=True))
+    assert full == cut and [r["sale_id"] for r in cut] == [5, 4, 3, 2]
+    from pyspark.sql import functions as F
+
+    df = spark.range(1, 50).withColumn("keep", F.col("id") % 7 == 0)
+    got = top_n_surviving(df, 3, [F.col("id").desc()], lambda d: d.where("keep")).collect()
+    assert [r["id"] for r in got] == [49, 42, 35]
