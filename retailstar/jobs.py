@@ -455,7 +455,8 @@ def apply_sale_corrections(spark: SparkSession, root: str, out_root: str | None
     out = _out_root(spark, out_root, "corrections")
     fact = star_at(spark, root).fact_sales
     corrections = spark.read.parquet(f"{root.rstrip('/')}/sale_corrections.parquet")
-    log = publish_corrections(fact, corrections, f"{out}/fact_sales.parquet", f"{out}/audit_log.parquet")
+    log = publish_corrections(fact, corrections, f"{out}/fact_sales.parquet", f"{out}/audit_log.parquet",
+                              f"{out}/update_range_violations.parquet")
     return log.select(
         F.col("correction_id").cast("bigint"), F.col("table_name").cast("string"),
         F.col("action_type").cast("string"), F.col("record_id").cast("bigint"),

@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailstar.operators.loading import Lookups, quarantine_rows, split_extract, type_extract
+from retailstar.operators.loading import (
+    Lookups, incremental_sales_append, quarantine_rows, split_extract, type_extract,
+)
 from retailstar.sources.extract import read_extract_stream
 
 ACCEPTED_COLUMNS = [
@@ -68,9 +70,18 @@ def daily_market_revenue(accepted: DataFrame) -> DataFrame:
     )
 
 
-def process_micro_batch(batch: DataFrame, epoch_id: int, lookups: Lookups, out_root: str) -> None:
-    """Validate one micro-batch, write it idempotently and refresh the touched days."""
+def process_micro_batch(batch: DataFrame, epoch_id: int, lookups: Lookups, out_root: str,
+                        star_root: str | None = None) -> None:
+    """Validate one micro-batch, write it idempotently and refresh the touched days.
+
+    With ``star_root``, the micro-batch is also appended to the star there by
+    the incremental load, which resolves customer, product and place ids,
+    records the applied extract batches and skips them if the micro-batch is
+    replayed.
+    """
     spark = batch.sparkSession
+    if star_root is not None:
+        incremental_sales_append(batch, star_root)
     paths = _paths(out_root)
     typed = type_extract(batch, lookups).persist()
     try:
@@ -113,14 +124,19 @@ def start_extract_ingest(
     dedupe_delay: str = "30 days",
     files_per_trigger: int = 1,
     available_now: bool = True,
+    star_root: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once the landed files are done."""
+    """Start the ingest stream; with ``available_now`` it stops once the landed files are done.
+
+    ``star_root``, when given, is a warehouse whose fact and dimensions each
+    micro-batch is appended to.
+    """
     stream = read_extract_stream(spark, landing_dir, files_per_trigger)
     deduped = stream.withWatermark("extracted_at", dedupe_delay).dropDuplicatesWithinWatermark(["extract_line_id"])
     writer = (
         deduped.writeStream
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(lambda df, epoch: process_micro_batch(df, epoch, lookups, out_root))
+        .foreachBatch(lambda df, epoch: process_micro_batch(df, epoch, lookups, out_root, star_root))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

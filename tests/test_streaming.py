@@ -58,3 +58,18 @@ def test_stream_restart_matches_batch(spark, tmp_path):
     key = ["order_date", "market_code"]
     assert sorted(tuple(r) for r in daily_market_totals(spark, out).orderBy(*key).collect()) == sorted(
         tuple(r) for r in batch_daily.select(*key, "revenue", "profit", "orders", "lines").collect())
+
+
+def test_stream_appends_to_the_star_once(spark, tmp_path):
+    from retailstar.operators.loading import publish_warehouse, read_warehouse_table
+
+    base = make_star(spark, [])
+    lookups = Lookups.from_star(base)
+    star_root = str(tmp_path / "wh")
+    publish_warehouse(base, star_root)
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for rows in day_files():
+        spark.createDataFrame(rows, EXTRACT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    start_extract_ingest(spark, landing, lookups, out, ckpt, star_root=star_root).awaitTermination()
+    fact = read_warehouse_table(spark, star_root, "fact_sales")
+    assert fact.count() == 5 and fact.select("sale_id").distinct().count() == 5
