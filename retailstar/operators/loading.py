@@ -454,3 +454,86 @@ def incremental_sales_append(
         F.col("is_new_customer").cast("boolean"), F.col("is_new_product").cast("boolean"),
         F.col("is_new_location").cast("boolean"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what these jobs return (independent checks).
+# ---------------------------------------------------------------------------
+
+
+def _nf(col: str) -> str:
+    return f"upper(strip_accents(rtrim({col})))"
+
+
+def _blank(col: str) -> str:
+    return f"({col} IS NULL OR trim({col}) = '')"
+
+
+def _plain_decimal(col: str) -> str:
+    return f"(regexp_full_match({col}, '-?[0-9]+(\\.[0-9]+)?') AND TRY_CAST({col} AS DECIMAL(38,10)) IS NOT NULL)"
+
+
+def _iso_date(col: str) -> str:
+    return f"(regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({col}, '%Y-%m-%d') IS NOT NULL)"
+
+
+def cents_sql(col: str) -> str:
+    return f"TRY_CAST(round(TRY_CAST({col} AS DECIMAL(38,10)), 2) AS DECIMAL(12,2))"
+
+
+TYPED_EXTRACT_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (extract_line_id) * FROM sales_extract ORDER BY extract_line_id),
+mk AS (SELECT {_nf('market_code')} AS k, min(market_id) AS market_id FROM dim_market GROUP BY 1),
+sm AS (SELECT {_nf('ship_mode_name')} AS k, min(ship_mode_id) AS ship_mode_id FROM dim_ship_mode GROUP BY 1),
+op AS (SELECT {_nf('priority_level')} AS k, min(priority_id) AS priority_id FROM dim_order_priority GROUP BY 1),
+ct AS (SELECT {_nf('category_name')} AS k, min(category_id) AS category_id FROM dim_category GROUP BY 1),
+sc AS (SELECT {_nf('subcategory_name')} AS k, category_id, min(subcategory_id) AS subcategory_id
+       FROM dim_subcategory GROUP BY 1, 2),
+typed AS (
+  SELECT l.*, mk.market_id, sm.ship_mode_id, op.priority_id, ct.category_id, sc.subcategory_id,
+         {cents_sql('l.sales')} AS t_sales, round(TRY_CAST(l.discount AS DECIMAL(38,10)), 4) AS t_discount,
+         TRY_CAST(l.quantity AS INTEGER) AS t_quantity,
+         CAST(try_strptime(l.order_date, '%Y-%m-%d') AS DATE) AS t_order_date,
+         CAST(try_strptime(l.ship_date, '%Y-%m-%d') AS DATE) AS t_ship_date
+  FROM lines l
+  LEFT JOIN mk ON mk.k = {_nf('l.market')}
+  LEFT JOIN sm ON sm.k = {_nf('l.ship_mode')}
+  LEFT JOIN op ON op.k = {_nf('l.order_priority')}
+  LEFT JOIN ct ON ct.k = {_nf('l.category')}
+  LEFT JOIN sc ON sc.k = {_nf('l.sub_category')} AND sc.category_id = ct.category_id),
+judged AS (
+  SELECT *, CASE
+    WHEN {' OR '.join(_blank(c) for c in REQUIRED_FIELDS)} THEN 'missing_field'
+    WHEN NOT {_iso_date('order_date')} OR NOT {_iso_date('ship_date')}
+         OR NOT regexp_full_match(quantity, '-?[0-9]+') OR t_quantity IS NULL
+         OR NOT {_plain_decimal('sales')} OR t_sales IS NULL OR NOT {_plain_decimal('discount')}
+         OR NOT {_plain_decimal('profit')} OR {cents_sql('profit')} IS NULL
+         OR (NOT {_blank('shipping_cost')} AND (NOT {_plain_decimal('shipping_cost')} OR {cents_sql('shipping_cost')} IS NULL))
+      THEN 'bad_value'
+    WHEN market_id IS NULL OR ship_mode_id IS NULL OR priority_id IS NULL OR category_id IS NULL
+         OR subcategory_id IS NULL THEN 'unknown_lookup'
+    WHEN length(customer_name) > {MAX_NAME_LENGTH} OR length(product_name) > {MAX_NAME_LENGTH} THEN 'too_long'
+    WHEN t_sales < 0 THEN '{MSG_NEGATIVE_SALES}'
+    WHEN t_ship_date < t_order_date THEN '{MSG_SHIP_BEFORE_ORDER}'
+    WHEN t_discount > 1 THEN '{MSG_DISCOUNT_OVER_ONE}'
+    WHEN t_quantity <= 0 THEN 'range:quantity'
+    WHEN t_discount < 0 THEN 'range:discount'
+  END AS reject_reason FROM typed)"""
+
+EXTRACT_QUARANTINE_SQL = f"""{TYPED_EXTRACT_SQL}
+SELECT extract_line_id, batch_id, reject_reason FROM judged WHERE reject_reason IS NOT NULL"""
+
+EXTRACT_DIMENSION_KEYS_SQL = f"""{TYPED_EXTRACT_SQL}
+SELECT dimension, natural_key, count(*) AS line_count FROM (
+  SELECT 'customer' AS dimension, {_nf('customer_code')} AS natural_key FROM judged WHERE reject_reason IS NULL
+  UNION ALL SELECT 'product', {_nf('product_code')} FROM judged WHERE reject_reason IS NULL
+  UNION ALL SELECT 'location', {_nf('city')} || '|' || {_nf('state')} || '|' || {_nf('country')}
+            FROM judged WHERE reject_reason IS NULL)
+GROUP BY 1, 2"""
+
+WAREHOUSE_INITIAL_LOAD_SQL = f"""{TYPED_EXTRACT_SQL}
+SELECT extract_line_id, order_id, t_order_date AS order_date, t_ship_date AS ship_date,
+       {_nf('customer_code')} AS customer_code, {_nf('product_code')} AS product_code, t_quantity AS quantity,
+       t_sales AS sales, CAST(t_discount AS DECIMAL(5,4)) AS discount, {cents_sql('profit')} AS profit,
+       CASE WHEN {_blank('shipping_cost')} THEN NULL ELSE {cents_sql('shipping_cost')} END AS shipping_cost
+FROM judged WHERE reject_reason IS NULL"""
