@@ -13,37 +13,45 @@ from pyspark.sql import DataFrame, SparkSession
 from retailstar.plans import (
     customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
 )
-from retailstar.schema import LOOKUP_TABLES
 from retailstar.sources.star import Star, load_star
 
-_LOOKUP_CHECKS: dict[str, dict] = {}
+_SIZE_CHECKS: dict[tuple, bool] = {}
 
 
 def star_at(spark: SparkSession, root: str) -> Star:
     """A fresh read of the star under ``root``.
 
     Each job lists the table files again, so a job run after a load sees the
-    loaded rows. Only the size checks of the fixed-size lookup tables are
-    remembered per root; growing dimensions are re-checked by every job.
+    loaded rows. A table's broadcast size check is reused by later jobs only
+    while its list of files is unchanged.
     """
     star = load_star(spark, root)
-    remembered = _LOOKUP_CHECKS.setdefault(root, {})
-    star._small.update(remembered)
-    star._small = _LookupMemo(star._small, remembered)
+    star._small = _SizeMemo(star)
     return star
 
 
-class _LookupMemo(dict):
-    """A Star's size checks that also records lookup-table results for later jobs."""
+class _SizeMemo(dict):
+    """A Star's size checks, shared across jobs and keyed by each table's current files."""
 
-    def __init__(self, current: dict, remembered: dict):
-        super().__init__(current)
-        self._remembered = remembered
+    def __init__(self, star: Star):
+        super().__init__()
+        self._star = star
+
+    def _key(self, name: str) -> tuple:
+        return name, tuple(sorted(self._star.table(name).inputFiles()))
+
+    def __contains__(self, name: object) -> bool:
+        if dict.__contains__(self, name):
+            return True
+        key = self._key(str(name))
+        if key in _SIZE_CHECKS:
+            dict.__setitem__(self, name, _SIZE_CHECKS[key])
+            return True
+        return False
 
     def __setitem__(self, name: str, small: bool) -> None:
-        super().__setitem__(name, small)
-        if name in LOOKUP_TABLES:
-            self._remembered[name] = small
+        dict.__setitem__(self, name, small)
+        _SIZE_CHECKS[self._key(name)] = small
 
 
 # -- headline and core sales ----------------------------------------------------
