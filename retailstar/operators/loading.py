@@ -481,7 +481,7 @@ def cents_sql(col: str) -> str:
     return f"TRY_CAST(round(TRY_CAST({col} AS DECIMAL(38,10)), 2) AS DECIMAL(12,2))"
 
 
-TYPED_EXTRACT_SQL = f"""
+JUDGED_EXTRACT_CTE = f"""
 WITH lines AS (SELECT DISTINCT ON (extract_line_id) * FROM sales_extract ORDER BY extract_line_id),
 mk AS (SELECT {_nf('market_code')} AS k, min(market_id) AS market_id FROM dim_market GROUP BY 1),
 sm AS (SELECT {_nf('ship_mode_name')} AS k, min(ship_mode_id) AS ship_mode_id FROM dim_ship_mode GROUP BY 1),
@@ -520,10 +520,10 @@ judged AS (
     WHEN t_discount < 0 THEN 'range:discount'
   END AS reject_reason FROM typed)"""
 
-EXTRACT_QUARANTINE_SQL = f"""{TYPED_EXTRACT_SQL}
+EXTRACT_QUARANTINE_SQL = f"""{JUDGED_EXTRACT_CTE}
 SELECT extract_line_id, batch_id, reject_reason FROM judged WHERE reject_reason IS NOT NULL"""
 
-EXTRACT_DIMENSION_KEYS_SQL = f"""{TYPED_EXTRACT_SQL}
+EXTRACT_DIMENSION_KEYS_SQL = f"""{JUDGED_EXTRACT_CTE}
 SELECT dimension, natural_key, count(*) AS line_count FROM (
   SELECT 'customer' AS dimension, {_nf('customer_code')} AS natural_key FROM judged WHERE reject_reason IS NULL
   UNION ALL SELECT 'product', {_nf('product_code')} FROM judged WHERE reject_reason IS NULL
@@ -531,7 +531,7 @@ SELECT dimension, natural_key, count(*) AS line_count FROM (
             FROM judged WHERE reject_reason IS NULL)
 GROUP BY 1, 2"""
 
-WAREHOUSE_INITIAL_LOAD_SQL = f"""{TYPED_EXTRACT_SQL}
+WAREHOUSE_INITIAL_LOAD_SQL = f"""{JUDGED_EXTRACT_CTE}
 SELECT extract_line_id, order_id, t_order_date AS order_date, t_ship_date AS ship_date,
        {_nf('customer_code')} AS customer_code, {_nf('product_code')} AS product_code, t_quantity AS quantity,
        t_sales AS sales, CAST(t_discount AS DECIMAL(5,4)) AS discount, {cents_sql('profit')} AS profit,
