@@ -20,7 +20,9 @@ tables (fact, customer, product, location) are partitioned by
 of extract batches it applies, and its rows are written with dynamic partition
 overwrite, so re-running a failed load replaces its own partition instead of
 duplicating it. Applied extract batches are recorded in
-``load_batches.parquet`` and skipped on the next run.
+``load_batches.parquet`` and skipped on the next run. Each run also records
+the largest id of every growing table in ``key_high_water.parquet``, so the
+next run numbers new rows without scanning the fact for its largest id.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ from retailstar.schema import (
     MSG_DISCOUNT_OVER_ONE,
     MSG_NEGATIVE_SALES,
     MSG_SHIP_BEFORE_ORDER,
+    PRIMARY_KEYS,
     SCHEMAS,
 )
 from retailstar.sources.star import LOOKUP_BROADCAST_MAX_ROWS, Star
@@ -56,6 +59,8 @@ REQUIRED_FIELDS = [
 MAX_NAME_LENGTH = 255
 INITIAL_LOAD = "initial"
 GROWING_TABLES = ["fact_sales", "dim_customer", "dim_product", "dim_location"]
+HIGH_WATER_TABLE = "key_high_water"
+HIGH_WATER_SCHEMA = "table_name string, max_id bigint, load_batch string"
 RESOLVED_SCHEMA = (
     "extract_line_id bigint, customer_id bigint, product_id bigint, location_id bigint, "
     "is_new_customer boolean, is_new_product boolean, is_new_location boolean"
@@ -321,6 +326,34 @@ def publish_warehouse(star: Star, root: str, batch: str = INITIAL_LOAD) -> None:
         df = star.table(name).select(*SCHEMAS[name].fieldNames()).withColumn("load_batch", F.lit(batch))
         key = "order_date" if name == "fact_sales" else SCHEMAS[name].fields[0].name
         _write_partitioned(df, table_path(root, name), key)
+    spark = star.spark
+    _record_high_water(spark, root, batch, {
+        name: read_warehouse_table(spark, root, name).agg(F.max(PRIMARY_KEYS[name])).first()[0] or 0
+        for name in GROWING_TABLES
+    })
+
+
+def _record_high_water(spark: SparkSession, root: str, load_batch: str, marks: dict[str, int]) -> None:
+    """Record the largest id of each growing table after a load run (one partition per run)."""
+    rows = [(name, int(max_id), load_batch) for name, max_id in marks.items()]
+    _write_partitioned(spark.createDataFrame(rows, HIGH_WATER_SCHEMA), table_path(root, HIGH_WATER_TABLE))
+
+
+def _next_id(spark: SparkSession, root: str, table: str, run_id: str, current: DataFrame) -> int:
+    """The first unused id of ``table``: one past its high-water mark from earlier runs.
+
+    Marks are a few rows per load run, so finding the next id does not scan the
+    table; a warehouse without marks falls back to the table's own maximum.
+    """
+    try:
+        marks = spark.read.schema(HIGH_WATER_SCHEMA).parquet(table_path(root, HIGH_WATER_TABLE))
+        mark = marks.where((F.col("table_name") == table) & (F.col("load_batch") != run_id)) \
+            .agg(F.max("max_id")).first()[0]
+    except AnalysisException:  # no marks recorded yet
+        mark = None
+    if mark is None:
+        mark = current.agg(F.max(PRIMARY_KEYS[table])).first()[0] or 0
+    return mark + 1
 
 
 def _with_normal_keys(dim_rows: DataFrame, table: str) -> DataFrame:
@@ -344,7 +377,8 @@ def warehouse_initial_load(
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     typed = type_extract(extract, lookups).checkpoint(eager=True)
     accepted, quarantined = split_extract(typed)
-    quarantine_rows(quarantined).write.mode("overwrite").parquet(table_path(root, "quarantine"))
+    _write_partitioned(quarantine_rows(quarantined).withColumn("load_batch", F.lit(INITIAL_LOAD)),
+                       table_path(root, "quarantine"))
 
     for name in LOOKUP_TABLES:
         getattr(lookups, name).write.mode("overwrite").parquet(table_path(root, name))
@@ -367,6 +401,9 @@ def warehouse_initial_load(
         got = written[table].count()
         if got != want:
             raise RuntimeError(f"{table}: wrote {got} rows, expected {want}")
+    _record_high_water(spark, root, INITIAL_LOAD, {
+        t: written[t].agg(F.max(PRIMARY_KEYS[t])).first()[0] or 0 for t in GROWING_TABLES
+    })
 
     fact_back = written["fact_sales"]
     cust = written["dim_customer"].select("customer_id", "customer_code")
@@ -420,12 +457,13 @@ def incremental_sales_append(
     def before(df: DataFrame) -> DataFrame:
         return df.where(F.col("load_batch") != F.lit(run_id))
 
-    resolved_dims, flags = {}, {}
+    resolved_dims, flags, marks = {}, {}, {}
     for table, (id_col, key_cols, _) in _DIM_SPECS.items():
         current = before(star.table(table))
         known = existing_keys(current, table)
-        first_id = (current.agg(F.max(id_col)).first()[0] or 0) + 1
+        first_id = _next_id(spark, root, table, run_id, current)
         new_rows = new_dimension_rows(accepted, table, known, first_id, stamp, run_id)
+        marks[table] = new_rows.agg(F.max(id_col)).first()[0] or first_id - 1
         _write_partitioned(new_rows, table_path(root, table))
         # New rows carry ids from a checkpointed numbering, so they are stable to reuse here.
         fresh = _with_normal_keys(new_rows, table).select(*key_cols, id_col)
@@ -438,16 +476,20 @@ def incremental_sales_append(
     resolved = lines.select("extract_line_id", "customer_id", "product_id", "location_id", *flags.values())
     resolved = resolved.checkpoint(eager=True)
 
-    first_sale_id = (before(star.fact_sales).agg(F.max("sale_id")).first()[0] or 0) + 1
+    first_sale_id = _next_id(spark, root, "fact_sales", run_id, before(star.fact_sales))
     fact = fact_rows(accepted, resolved.select("extract_line_id", "customer_id", "product_id", "location_id"),
                      first_sale_id, stamp, run_id)
     _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), "order_date")
-    quarantine_rows(quarantined).write.mode("append").parquet(table_path(root, "quarantine"))
+    marks["fact_sales"] = fact.agg(F.max("sale_id")).first()[0] or first_sale_id - 1
+    _write_partitioned(quarantine_rows(quarantined).withColumn("load_batch", F.lit(run_id)),
+                       table_path(root, "quarantine"))
+    _record_high_water(spark, root, run_id, marks)
+    # The batch log is written last: a run that fails before it is simply run again.
     batch_log = (
         typed.groupBy("batch_id").agg(F.count_if(F.col("reject_reason").isNull()).alias("lines"))
         .withColumn("load_batch", F.lit(run_id)).withColumn("applied_at", stamp)
     )
-    batch_log.write.mode("append").parquet(table_path(root, "load_batches"))
+    _write_partitioned(batch_log, table_path(root, "load_batches"))
     return resolved.select(
         F.col("extract_line_id").cast("bigint"), F.col("customer_id").cast("bigint"),
         F.col("product_id").cast("bigint"), F.col("location_id").cast("bigint"),

@@ -151,3 +151,23 @@ def test_jobs_see_rows_appended_after_an_earlier_job(spark, tmp_path):
     incremental_sales_append(extract, root)
     after = jobs.load_totals_check(spark, root).first()
     assert str(before["total_revenue"]) == "5.00" and str(after["total_revenue"]) == "26.00"
+
+
+def test_ids_continue_across_runs_from_recorded_marks(spark, tmp_path):
+    from tests.builders import line
+
+    root = str(tmp_path / "wh")
+    publish_warehouse(make_star(spark, [line(7, sales="5.00")]), root)
+    first = spark.createDataFrame([ext(1, batch="EXT-1", customer_code="NEW-1")], EXTRACT_SCHEMA)
+    second = spark.createDataFrame([ext(2, batch="EXT-2", customer_code="NEW-2")], EXTRACT_SCHEMA)
+    a = incremental_sales_append(first, root).first()
+    b = incremental_sales_append(second, root).first()
+    assert (a["customer_id"], b["customer_id"]) == (4, 5)
+    fact = read_warehouse_table(spark, root, "fact_sales")
+    assert sorted(r[0] for r in fact.select("sale_id").collect()) == [7, 8, 9]
+    marks = spark.read.parquet(f"{root}/key_high_water.parquet")
+    latest = {r["table_name"]: r["m"] for r in marks.groupBy("table_name").agg(F.max("max_id").alias("m")).collect()}
+    # PR-1 is a new product code (the test star has P-1 to P-5), so it took id 6.
+    assert latest == {"fact_sales": 9, "dim_customer": 5, "dim_product": 6, "dim_location": 3}
+    quarantine = spark.read.schema("extract_line_id bigint, reject_reason string, load_batch string")
+    assert quarantine.parquet(f"{root}/quarantine.parquet").count() == 0
