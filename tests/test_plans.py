@@ -68,3 +68,24 @@ def test_no_single_partition_exchange_over_customers(spark, sf001, name):
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):
     text = plan_text(jobs.top_products_per_category(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_corrections_stream_the_fact_through_broadcast_joins(spark, sf001):
+    from retailstar.operators.audit import apply_sale_corrections
+    from retailstar.sources.star import read_table
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # With size-based broadcasting off, only the checked batch hint can pick a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = read_table(spark, sf001, "fact_sales")
+        batch = read_table(spark, sf001, "sale_corrections")
+        for df in apply_sale_corrections(fact, batch):
+            text = plan_text(df)
+            assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text, text
+            for subtree in broadcast_subtrees(text):
+                # A broadcast holds batch rows or per-sale aggregates, never raw fact lines.
+                if "fact_sales" in subtree:
+                    assert "Aggregate" in subtree[: subtree.index("fact_sales")], subtree
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
