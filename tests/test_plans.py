@@ -89,3 +89,20 @@ def test_corrections_stream_the_fact_through_broadcast_joins(spark, sf001):
                     assert "Aggregate" in subtree[: subtree.index("fact_sales")], subtree
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_orphan_checks_broadcast_parent_keys(spark, sf001):
+    from retailstar.operators.quality import check_foreign_keys
+    from retailstar.schema import STAR_TABLES
+    from retailstar.sources.star import Star, read_table
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # With size-based broadcasting off, only the checked bounds can pick a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = Star(**{n: read_table(spark, sf001, n) for n in STAR_TABLES})
+        lines = plan_text(check_foreign_keys(star)).splitlines()
+        anti = [line for line in lines if "LeftAnti" in line]
+        assert anti and all("BroadcastHashJoin" in line for line in anti), anti
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
