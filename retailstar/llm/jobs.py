@@ -13,10 +13,12 @@ from retailstar.llm.contamination import find_benchmark_passages
 from retailstar.llm.licenses import find_notices
 from retailstar.llm.lines import drop_site_boilerplate
 from retailstar.llm.mixing import mix_documents
+from retailstar.llm.passages import drop_repeated_passages
 from retailstar.llm.quality import assess_quality
 from retailstar.llm.scoring import cross_entropy_difference
 from retailstar.llm.similarity import similar_documents
 from retailstar.llm.token_files import read_token_files, write_token_files
+from retailstar.llm.wrappers import extract_articles
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +87,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its quality measures and whether it is kept."""
     return assess_quality(table(spark, folder, "documents")).drop("clean_text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document what is left without passages that stand elsewhere too, as counts and a digest."""
+    return drop_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(table(spark, folder, "pages"))
