@@ -19,10 +19,9 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder name under the session's checkpoint directory, which all machines share."""
+    """A new folder name in the checkpoint directory, or else the warehouse: both are shared by all machines."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
 
 
