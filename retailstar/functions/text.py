@@ -20,17 +20,19 @@ _LETTER_WITH = re.compile(r"LATIN (SMALL|CAPITAL) LETTER ([A-Z]) WITH ")
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from Unicode names.
 
-    Covers Latin-1 Supplement and Latin Extended-A/B: every code point named
-    "LATIN ... LETTER x WITH ..." maps to x in the same case.
+    Covers all accented Latin letters up to U+1EFF: every code point named
+    "LATIN ... LETTER x WITH ..." maps to x in the same case. Combining marks
+    come last and have no counterpart, so translating removes them.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         m = _LETTER_WITH.match(unicodedata.name(ch, ""))
         if m:
             base = m.group(2)
             src.append(ch)
             dst.append(base if m.group(1) == "CAPITAL" else base.lower())
+    src += map(chr, range(0x0300, 0x0370))
     return "".join(src), "".join(dst)
 
 
@@ -52,7 +54,7 @@ def normal_form_py(s: str | None) -> str | None:
     if s is None:
         return None
     s = s.rstrip(" ")
-    s = s.translate(str.maketrans(ACCENTED, BASE_LETTERS))
+    s = s.translate(str.maketrans(ACCENTED[: len(BASE_LETTERS)], BASE_LETTERS, ACCENTED[len(BASE_LETTERS) :]))
     return s.upper()
 
 

@@ -16,11 +16,11 @@ Steps, each a distributed job:
 
 Warehouse layout: each table is ``<root>/<table>.parquet``. The growing
 tables (fact, customer, product, location) are partitioned by
-``load_batch``, one value per load run. The run's id is derived from the set
-of extract batches it applies, and its rows are written with dynamic partition
-overwrite, so re-running a failed load replaces its own partition instead of
-duplicating it. Applied extract batches are recorded in
-``load_batches.parquet`` and skipped on the next run. Each run also records
+``load_batch``, one value per load run. A run records its id and lines in
+``load_lines.parquet`` first and its batches in ``load_batches.parquet`` last.
+A run without the second record stopped halfway; the next call repeats it under
+the same id, and dynamic partition overwrite replaces what it had written.
+Each run also records
 the largest id of every growing table in ``key_high_water.parquet``, so the
 next run numbers new rows without scanning the fact for its largest id.
 """
@@ -28,7 +28,7 @@ next run numbers new rows without scanning the fact for its largest id.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -415,11 +415,10 @@ def warehouse_initial_load(
     return out
 
 
-def _applied_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    path = table_path(root, "load_batches")
+def _read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # no batch applied yet
+        return spark.read.parquet(table_path(root, name))
+    except AnalysisException:  # nothing appended yet
         return None
 
 
@@ -432,26 +431,50 @@ def incremental_sales_append(
     lowest existing id; unknown keys get new ids after the largest existing
     one, shared by all lines with that key. Rejected lines go to quarantine;
     with ``on_error="fail"`` nothing is written if any line is rejected.
-    Batches already recorded as applied are skipped. Returns the accepted
-    lines with their resolved ids and whether each key was new.
+    Lines of earlier runs are skipped, so a batch may arrive in several parts.
+    A run records its lines before it writes data. If it stopped halfway, the
+    next call first repeats it under its old id, for which the extract must
+    still hold its lines. Returns the accepted lines with their resolved ids
+    and whether each key was new.
     """
     spark = extract.sparkSession
+    appended = spark.createDataFrame([], RESOLVED_SCHEMA)
+    logged = _read_log(spark, root, "load_lines")
+    if logged is not None:
+        finished = _read_log(spark, root, "load_batches")
+        open_lines = logged if finished is None else logged.join(finished.select("load_batch").distinct(), "load_batch", "left_anti")
+        at_hand = extract.select("extract_line_id", F.lit(True).alias("at_hand")).distinct()
+        # At most one run is open unless loads ran side by side.
+        open_runs = open_lines.join(at_hand, "extract_line_id", "left").groupBy("load_batch").agg(
+            F.count_if(F.col("at_hand").isNull()).alias("missing")
+        ).orderBy("load_batch").collect()
+        for run in open_runs:
+            if run.missing:
+                raise ValueError(f"{run.load_batch} stopped halfway and needs {run.missing} lines that the extract lacks")
+            lines = open_lines.where(F.col("load_batch") == run.load_batch).select("extract_line_id")
+            part = extract.join(lines, "extract_line_id", "left_semi")
+            appended = appended.union(_append_run(part, root, run.load_batch, True, on_error, loaded_at))
+        extract = extract.join(logged.select("extract_line_id"), "extract_line_id", "left_anti")
+    if extract.isEmpty():
+        return appended
+    return appended.union(_append_run(extract, root, f"load-{uuid.uuid4().hex[:16]}", False, on_error, loaded_at))
+
+
+def _append_run(
+    extract: DataFrame, root: str, run_id: str, resumed: bool, on_error: str, loaded_at: dt.datetime | None
+) -> DataFrame:
+    """Write one run's partition of every table; running it again replaces them."""
+    spark = extract.sparkSession
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     star = Star(**{n: read_warehouse_table(spark, root, n) for n in
                    ["fact_sales", "dim_customer", "dim_product", "dim_location", *LOOKUP_TABLES]})
-    done = _applied_batches(spark, root)
-    if done is not None:
-        extract = extract.join(done.select("batch_id"), "batch_id", "left_anti")
-    # One partition per run, named by the extract batches it applies; the list is one id per daily file.
-    batch_ids = sorted(r[0] for r in extract.select("batch_id").distinct().collect())
-    if not batch_ids:
-        return spark.createDataFrame([], RESOLVED_SCHEMA)
-    run_id = "load-" + hashlib.sha1("\n".join(batch_ids).encode()).hexdigest()[:16]
-
     typed = type_extract(extract, Lookups.from_star(star)).checkpoint(eager=True)
     accepted, quarantined = split_extract(typed)
     if on_error == "fail" and not quarantined.isEmpty():
         raise ValueError("rejected lines in the batch; nothing was written")
+    if not resumed:
+        lines = typed.select("extract_line_id", "batch_id").distinct().withColumn("load_batch", F.lit(run_id))
+        _write_partitioned(lines, table_path(root, "load_lines"))
 
     # Rows of an earlier attempt at this same run are replaced, not counted as existing.
     def before(df: DataFrame) -> DataFrame:

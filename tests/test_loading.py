@@ -8,6 +8,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from retailstar.functions.text import normal_form, normal_form_py
+from retailstar.operators import loading
 from retailstar.operators.loading import (
     Lookups,
     dimension_keys,
@@ -171,3 +173,30 @@ def test_ids_continue_across_runs_from_recorded_marks(spark, tmp_path):
     assert latest == {"fact_sales": 9, "dim_customer": 5, "dim_product": 6, "dim_location": 3}
     quarantine = spark.read.schema("extract_line_id bigint, reject_reason string, load_batch string")
     assert quarantine.parquet(f"{root}/quarantine.parquet").count() == 0
+
+
+def test_batch_in_two_parts_and_a_stop_halfway(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "star")
+    publish_warehouse(make_star(spark, []), root)
+    before = read_warehouse_table(spark, root, "fact_sales").count()
+    rows = [ext(i, batch="EXT-1", customer_code=f"NEW-{i}") for i in (1, 2, 3)]
+    incremental_sales_append(spark.createDataFrame(rows[:1], EXTRACT_SCHEMA), root)
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "_record_high_water", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental_sales_append(spark.createDataFrame(rows[:2], EXTRACT_SCHEMA), root)
+    incremental_sales_append(spark.createDataFrame(rows, EXTRACT_SCHEMA), root)
+    assert read_warehouse_table(spark, root, "fact_sales").count() == before + 3
+    new = read_warehouse_table(spark, root, "dim_customer").where("customer_code like 'NEW-%'").collect()
+    assert len(new) == len({r.customer_id for r in new}) == 3
+
+
+def test_all_accents_fold(spark):
+    spellings = ["Hu\u1ebf", "HUE ", "M\u00fcnchen", "Mu\u0308nchen"]
+    frame = spark.createDataFrame([(s,) for s in spellings], "city string")
+    assert [r[0] for r in frame.select(normal_form("city")).collect()] == ["HUE", "HUE", "MUNCHEN", "MUNCHEN"]
+    assert [normal_form_py(s) for s in spellings] == ["HUE", "HUE", "MUNCHEN", "MUNCHEN"]
