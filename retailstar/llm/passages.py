@@ -1,51 +1,55 @@
 """Remove byte passages that stand anywhere else in the corpus.
 
-Every 400-byte string belongs to the rarest-hashed 64-byte gram inside it, its anchor. Strings that follow one another
-under one anchor form a run. Runs that are equal as a whole repeat in all their strings; only runs that share an
-anchor but differ are compared string by string. So no group of copies is ever gathered in one task.
+Every 400-byte string belongs to the lowest-hashed 64-byte gram inside it, its anchor. Strings that follow one another
+under one anchor form a run, and a run is cut into blocks by the strings' distance to the anchor. Runs and blocks that
+are equal as a whole repeat in all their strings; strings are compared one by one only in blocks that share the bytes
+common to all their strings but differ elsewhere. So no group of copies is ever gathered in one task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.common import materialise
 
 PASSAGE, GRAM = 400, 64
-BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, (2, 256), np.int64).astype(np.uint64)
+#: Strings of a run that are compared at once.
+BLOCK = 16
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+HALF = np.uint64(32)
 RUNS = "text_key binary, start long, n long, anchor long, h1 long, h2 long"
+BLOCKS = "h1 long, h2 long, start long, n long, core long, b1 long, b2 long"
 
 
-class RollingHash:
-    """Hashes of any substrings of one byte string, from running sums of byte values times powers of an odd base."""
+def gram_hashes(data: bytes) -> np.ndarray:
+    """Hashes of all 64-byte grams, joined from the hashes of ever longer neighbours."""
+    x = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * FACTOR
+    x ^= x >> HALF
+    for width in (8, 16, 32):
+        x = x[:-width] * FACTOR + x[width:]
+    x ^= x >> HALF
+    return x * FACTOR
 
-    def __init__(self, data: np.ndarray, which: int):
-        n = len(data) + 1
-        self.powers = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, BASES[which], np.uint64)], dtype=np.uint64)
-        inverse = np.full(n - 1, pow(BASES[which], -1, 2**64), np.uint64)
-        inverse = np.cumprod(np.r_[np.uint64(1), inverse], dtype=np.uint64)
-        self.sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[which][data] * self.powers[:-1], dtype=np.uint64)]
-        self.inverse = inverse
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        x = (self.sums[end] - self.sums[start]) * self.inverse[start]
-        return (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+def window_minimum(x: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every `width` neighbours, from minima over doubling widths."""
+    n, done = len(x) - width + 1, 1
+    while done * 2 <= width:
+        x = np.minimum(x[:-done], x[done:])
+        done *= 2
+    return np.minimum(x[:n], x[width - done :][:n])
 
 
-def window_minimum(x: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every `width` neighbours, from running minima of blocks in both directions."""
-    padded = np.r_[x, np.full(-len(x) % width, np.iinfo(np.uint64).max, np.uint64)].reshape(-1, width)
-    ahead = np.minimum.accumulate(padded, axis=1).ravel()
-    back = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    n = len(x) - width + 1
-    return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
+def fingerprints(parts: Iterable[bytes]) -> np.ndarray:
+    """Two 64-bit hashes of each part, as two columns."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, parts)), np.int64).reshape(-1, 2)
 
 
 def text_key(data: bytes) -> bytes:
@@ -61,41 +65,95 @@ def encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def runs(data: bytes) -> tuple[np.ndarray, ...]:
-    """start, number of strings, anchor and two hashes of each run."""
-    values = np.frombuffer(data, np.uint8)
-    first, second = RollingHash(values, 0), RollingHash(values, 1)
-    at = np.arange(len(values) - GRAM + 1)
-    grams = first.of(at, at + GRAM)
+def runs(data: bytes) -> dict[str, np.ndarray]:
+    """Place, number of strings, anchor and hashes of each run."""
+    grams = gram_hashes(data)
     # The place in the low half makes the leftmost of equal grams the anchor.
-    ranked = (grams >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
+    ranked = (grams >> HALF << HALF) | np.arange(len(grams), dtype=np.uint64)
     anchors = (window_minimum(ranked, PASSAGE - GRAM + 1) & np.uint64(2**32 - 1)).astype(np.int64)
     starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     counts = np.diff(np.r_[starts, len(anchors)])
-    ends = starts + counts - 1 + PASSAGE
-    return starts, counts, grams[anchors[starts]].view(np.int64), first.of(starts, ends).view(np.int64), second.of(starts, ends).view(np.int64)
+    view = memoryview(data)
+    h1, h2 = fingerprints(view[a : a + n - 1 + PASSAGE] for a, n in zip(starts.tolist(), counts.tolist())).T
+    return {"start": starts, "n": counts, "anchor": grams[anchors[starts]].view(np.int64), "h1": h1, "h2": h2}
 
 
 def cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = ["start", "n", "anchor", "h1", "h2"]
     for batch in batches:
         for data in map(encoded, batch["text"]):
             if len(data) >= PASSAGE:
-                yield pd.DataFrame({"text_key": text_key(data)} | dict(zip(names, runs(data))))
+                yield pd.DataFrame({"text_key": text_key(data)} | runs(data))
 
 
-def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes of the single strings of the listed runs."""
+def take_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes of the listed runs."""
     for batch in batches:
         for text, listed in zip(batch["text"], batch["runs"]):
-            values = np.frombuffer(encoded(text), np.uint8)
-            first, second = RollingHash(values, 0), RollingHash(values, 1)
-            counts = np.array([r["n"] for r in listed])
-            offsets = np.concatenate([np.arange(n) for n in counts])
-            at = np.repeat([r["start"] for r in listed], counts) + offsets
-            whole = {h: np.repeat([r[h] for r in listed], counts) for h in ("h1", "h2")}
-            s1, s2 = (x.of(at, at + PASSAGE).view(np.int64) for x in (first, second))
-            yield pd.DataFrame(whole | {"offset": offsets, "s1": s1, "s2": s2})
+            data = encoded(text)
+            rows = [(r["h1"], r["h2"], data[r["start"] : r["start"] + r["n"] - 1 + PASSAGE]) for r in listed]
+            yield pd.DataFrame(rows, columns=["h1", "h2", "body"])
+
+
+def cut_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The blocks of each run: strings whose distances to the anchor have one quotient by BLOCK.
+
+    core hashes the bytes that all strings of a whole block have in common; equal strings lie in blocks of equal core.
+    """
+    for batch in batches:
+        rows, parts = [], []
+        for h1, h2, body in zip(batch["h1"], batch["h2"], batch["body"]):
+            anchor, n = int(np.argmin(gram_hashes(body) >> HALF)), len(body) - PASSAGE + 1
+            for k in range((anchor - n + 1) // BLOCK, anchor // BLOCK + 1):
+                last = anchor - k * BLOCK
+                first = last - BLOCK + 1
+                core = xxhash.xxh3_64_intdigest(body[last : first + PASSAGE], k) - 2**63
+                first, last = max(first, 0), min(last, n - 1)
+                rows.append((h1, h2, first, last - first + 1, core))
+                parts.append(body[first : last + PASSAGE])
+        frame = pd.DataFrame(rows, columns=["h1", "h2", "start", "n", "core"])
+        frame["b1"], frame["b2"] = fingerprints(parts).T
+        yield frame
+
+
+def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of the single strings of the listed blocks."""
+    for batch in batches:
+        rows, parts = [], []
+        for body, listed in zip(batch["body"], batch["blocks"]):
+            for block in listed:
+                for i in range(block["n"]):
+                    rows.append((block["b1"], block["b2"], i))
+                    parts.append(body[block["start"] + i : block["start"] + i + PASSAGE])
+        frame = pd.DataFrame(rows, columns=["b1", "b2", "offset"])
+        frame["s1"], frame["s2"] = fingerprints(parts).T
+        yield frame
+
+
+def span(start: Column, n: Column) -> Column:
+    return F.struct(start.cast("long").alias("start"), n.cast("long").alias("n"))
+
+
+def repeated_in_runs(bodies: DataFrame) -> DataFrame:
+    """(h1, h2, found): the spans of strings in each run that stand in another of these runs too."""
+    blocks = materialise(bodies.mapInPandas(cut_blocks, BLOCKS))
+    cores = blocks.groupBy("core").agg(F.count("*").alias("uses"), F.min("b1").alias("low"), F.max("b1").alias("high"))
+    cores = cores.where("uses > 1").select("core", (F.col("low") < F.col("high")).alias("varied"))
+    blocks = materialise(blocks.join(cores, "core").drop("core"))
+
+    same = blocks.groupBy("b1", "b2", "n").agg(F.count("*").alias("uses"), F.max("varied").alias("varied"), F.min(F.struct("h1", "h2", "start")).alias("at"))
+    same = materialise(same)
+    listed = same.where("varied").select("at.*", "n", "b1", "b2")
+    listed = listed.groupBy("h1", "h2").agg(F.collect_list(F.struct("start", "n", "b1", "b2")).alias("blocks"))
+    strings = bodies.join(listed, ["h1", "h2"]).select("body", "blocks")
+    strings = materialise(strings.mapInPandas(hash_strings, "b1 long, b2 long, offset long, s1 long, s2 long"))
+    twice = strings.groupBy("s1", "s2").agg(F.count("*").alias("uses")).where("uses > 1").select("s1", "s2")
+    single = strings.join(twice, ["s1", "s2"]).groupBy("b1", "b2").agg(F.collect_list("offset").alias("offsets"))
+
+    whole = same.where("uses > 1").select("b1", "b2", F.array(span(F.lit(0), F.col("n"))).alias("parts"))
+    parts = F.transform("offsets", lambda x: span(x, F.lit(1)))
+    once = same.where("uses = 1").select("b1", "b2").join(single, ["b1", "b2"]).select("b1", "b2", parts.alias("parts"))
+    found = blocks.join(whole.union(once), ["b1", "b2"]).select("h1", "h2", "start", F.explode("parts").alias("x"))
+    return found.groupBy("h1", "h2").agg(F.collect_list(span(F.col("start") + F.col("x.start"), F.col("x.n"))).alias("found"))
 
 
 def remaining(data: bytes, spans: list | None) -> tuple[int, int, bytes]:
@@ -125,17 +183,13 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     by_run = materialise(by_run)
     listed = by_run.where("varied").select("at.*", "n", "h1", "h2")
     listed = listed.groupBy("text_key").agg(F.collect_list(F.struct("start", "n", "h1", "h2")).alias("runs"))
-    texts = docs.select("text").withColumn("text_key", digest("text"))
-    strings = texts.join(listed, "text_key").select("text_key", "text", "runs").dropDuplicates(["text_key"])
-    strings = materialise(strings.mapInPandas(hash_strings, "h1 long, h2 long, offset long, s1 long, s2 long"))
-    twice = strings.groupBy("s1", "s2").agg(F.count("*").alias("uses")).where("uses > 1").select("s1", "s2")
-    single = strings.join(twice, ["s1", "s2"]).groupBy("h1", "h2").agg(F.collect_list("offset").alias("offsets"))
+    texts = docs.select("text").withColumn("text_key", digest("text")).dropDuplicates(["text_key"])
+    bodies = texts.join(listed, "text_key").select("text", "runs").mapInPandas(take_bodies, "h1 long, h2 long, body binary")
 
-    whole = by_run.where("uses > 1").select("h1", "h2", F.array(F.struct(F.lit(0).cast("long").alias("start"), "n")).alias("found"))
-    parts = F.transform("offsets", lambda x: F.struct(x.alias("start"), F.lit(1).cast("long").alias("n")))
-    once = by_run.where("uses = 1").select("h1", "h2").join(single, ["h1", "h2"]).select("h1", "h2", parts.alias("found"))
+    whole = by_run.where("uses > 1").select("h1", "h2", F.array(span(F.lit(0), F.col("n"))).alias("found"))
+    once = by_run.where("uses = 1").select("h1", "h2").join(repeated_in_runs(materialise(bodies)), ["h1", "h2"])
     spans = shared.join(whole.union(once), ["h1", "h2"]).select("text_key", "start", F.explode("found").alias("x"))
-    spans = spans.select("text_key", F.struct((F.col("start") + F.col("x.start")).alias("start"), F.col("x.n").alias("n")).alias("span"))
+    spans = spans.select("text_key", span(F.col("start") + F.col("x.start"), F.col("x.n")).alias("span"))
     spans = materialise(spans.groupBy("text_key").agg(F.collect_list("span").alias("spans")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
