@@ -26,6 +26,8 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 RUNS = "text_key binary, start long, n long, anchor long, h1 long, h2 long"
 BLOCKS = "h1 long, h2 long, start long, n long, core long, b1 long, b2 long"
+#: Rows handed back to Spark at once, so that many small tables cost little and long texts no memory.
+ROWS_AT_ONCE = 50_000
 
 
 def gram_hashes(data: bytes) -> np.ndarray:
@@ -78,20 +80,43 @@ def runs(data: bytes) -> dict[str, np.ndarray]:
     return {"start": starts, "n": counts, "anchor": grams[anchors[starts]].view(np.int64), "h1": h1, "h2": h2}
 
 
+def joined(tables: Iterable[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Small tables of the same columns, put together into larger ones."""
+    waiting, size = [], 0
+    for table in tables:
+        waiting.append(table)
+        size += len(next(iter(table.values())))
+        if size >= ROWS_AT_ONCE:
+            yield pd.DataFrame({c: np.concatenate([t[c] for t in waiting]) for c in table})
+            waiting, size = [], 0
+    if waiting:
+        yield pd.DataFrame({c: np.concatenate([t[c] for t in waiting]) for c in waiting[0]})
+
+
 def cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for data in map(encoded, batch["text"]):
-            if len(data) >= PASSAGE:
-                yield pd.DataFrame({"text_key": text_key(data)} | runs(data))
+    def tables() -> Iterator[dict[str, np.ndarray]]:
+        for batch in batches:
+            for data in map(encoded, batch["text"]):
+                if len(data) >= PASSAGE:
+                    found = runs(data)
+                    keys = np.empty(len(found["n"]), object)
+                    keys[:] = text_key(data)
+                    yield {"text_key": keys} | found
+
+    return joined(tables())
 
 
 def take_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the listed runs."""
     for batch in batches:
+        rows = []
         for text, listed in zip(batch["text"], batch["runs"]):
             data = encoded(text)
-            rows = [(r["h1"], r["h2"], data[r["start"] : r["start"] + r["n"] - 1 + PASSAGE]) for r in listed]
-            yield pd.DataFrame(rows, columns=["h1", "h2", "body"])
+            rows += [(r["h1"], r["h2"], data[r["start"] : r["start"] + r["n"] - 1 + PASSAGE]) for r in listed]
+            if len(rows) >= ROWS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=["h1", "h2", "body"])
+                rows = []
+        yield pd.DataFrame(rows, columns=["h1", "h2", "body"])
 
 
 def cut_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +162,8 @@ def repeated_in_runs(bodies: DataFrame) -> DataFrame:
     """(h1, h2, found): the spans of strings in each run that stand in another of these runs too."""
     blocks = materialise(bodies.mapInPandas(cut_blocks, BLOCKS))
     cores = blocks.groupBy("core").agg(F.count("*").alias("uses"), F.min("b1").alias("low"), F.max("b1").alias("high"))
-    cores = cores.where("uses > 1").select("core", (F.col("low") < F.col("high")).alias("varied"))
+    # Written first: a join with a table of its own can split a frequent key over tasks, one with an aggregate cannot.
+    cores = materialise(cores.where("uses > 1").select("core", (F.col("low") < F.col("high")).alias("varied")))
     blocks = materialise(blocks.join(cores, "core").drop("core"))
 
     same = blocks.groupBy("b1", "b2", "n").agg(F.count("*").alias("uses"), F.max("varied").alias("varied"), F.min(F.struct("h1", "h2", "start")).alias("at"))
@@ -146,7 +172,7 @@ def repeated_in_runs(bodies: DataFrame) -> DataFrame:
     listed = listed.groupBy("h1", "h2").agg(F.collect_list(F.struct("start", "n", "b1", "b2")).alias("blocks"))
     strings = bodies.join(listed, ["h1", "h2"]).select("body", "blocks")
     strings = materialise(strings.mapInPandas(hash_strings, "b1 long, b2 long, offset long, s1 long, s2 long"))
-    twice = strings.groupBy("s1", "s2").agg(F.count("*").alias("uses")).where("uses > 1").select("s1", "s2")
+    twice = materialise(strings.groupBy("s1", "s2").agg(F.count("*").alias("uses")).where("uses > 1").select("s1", "s2"))
     single = strings.join(twice, ["s1", "s2"]).groupBy("b1", "b2").agg(F.collect_list("offset").alias("offsets"))
 
     whole = same.where("uses > 1").select("b1", "b2", F.array(span(F.lit(0), F.col("n"))).alias("parts"))
@@ -176,7 +202,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     cut = materialise(docs.select("text").mapInPandas(cut_runs, RUNS))
     anchors = cut.groupBy("anchor").agg(F.count("*").alias("uses"), F.min("h1").alias("low"), F.max("h1").alias("high"))
-    anchors = anchors.where("uses > 1").select("anchor", (F.col("low") < F.col("high")).alias("varied"))
+    anchors = materialise(anchors.where("uses > 1").select("anchor", (F.col("low") < F.col("high")).alias("varied")))
     shared = materialise(cut.join(anchors, "anchor").groupBy("text_key", "start", "n", "h1", "h2", "varied").agg(F.count("*").alias("copies")))
 
     by_run = shared.groupBy("h1", "h2", "n").agg(F.sum("copies").alias("uses"), F.max("varied").alias("varied"), F.min(F.struct("text_key", "start")).alias("at"))
