@@ -15,8 +15,13 @@ BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 NAVIGATION = re.compile(r"[|»›>•·]")
-SENTENCE_END = re.compile(r"[.!?…:;。！？؟।][\"'”’»)\]*#$%&]*\s*$")
+#: A word that starts or ends with a symbol; not amounts such as $5 and 10%, nor names such as R&D and Smith & Co.
+SYMBOL_WORD = re.compile(r"(?<!\S)(?!&\s)(?:[#*$%&<>][^\s\d]*+|[^\s\d]++(?<=[#*$%&<>]))(?!\S)")
+SENTENCE_END = re.compile(r"[.!?…:;。！？؟।][\"'”’»)\]]*\s*$")
 SYMBOLS = "#*$%&|<>"
+#: From two of them and these shares of a line's words on, separators make a menu and symbols make noise.
+NAVIGATION_SHARE = 0.1
+SYMBOL_SHARE = 0.25
 SHORT_LINE = 25
 WINDOW = 5
 
@@ -27,10 +32,12 @@ SCHEMA = (
 
 
 def line_fault(line: str) -> str | None:
-    """The rule that a line with words breaks: navigation, boilerplate or punctuation; else None."""
+    """The rule that a line with words breaks: navigation, symbols, boilerplate or punctuation; else None."""
     n_words = len(line.split())
-    if len(NAVIGATION.findall(line)) >= 2 and n_words < SHORT_LINE and not SENTENCE_END.search(line):
+    if len(NAVIGATION.findall(line)) >= max(2, NAVIGATION_SHARE * n_words):
         return "navigation"
+    if any(x in line for x in SYMBOLS) and len(SYMBOL_WORD.findall(line)) >= max(2, SYMBOL_SHARE * n_words):
+        return "symbols"
     if n_words < SHORT_LINE and BOILERPLATE.search(line):
         return "boilerplate"
     if n_words < 4 and not SENTENCE_END.search(line):
@@ -84,8 +91,9 @@ def assess(text: str | None, max_removed: float) -> tuple:
 def assess_quality(docs: DataFrame, max_removed: float = 0.5) -> DataFrame:
     """One row per document with its measures, verdict and cleaned text.
 
-    A line goes if it is navigation, boilerplate or a fragment without sentence punctuation. A document is rejected
-    if it has under ten words, if over a fifth of its words repeat, or if cleaning removed more than max_removed of it.
+    A line goes if it is navigation, symbol noise, boilerplate or a fragment without sentence punctuation. A document
+    is rejected if it has under ten words, if over a fifth of its words repeat, or if cleaning removed more than
+    max_removed of it.
     Null and empty texts count as no words and are rejected. Repeated rows are judged each by itself.
     """
     columns = [x.split()[0] for x in SCHEMA.split(", ")]

@@ -149,6 +149,21 @@ def test_quality_rules(docs, none):
     assert quality.assess_quality(none).count() == 0
 
 
+def test_long_menus_and_symbol_noise_are_faults():
+    # Corrupted lines, made up for the test.
+    assert quality.line_fault(" | ".join(WORDS[:40]) + ".") == "navigation"
+    assert quality.line_fault(" ".join(f"{w}{'#*$%&'[i % 5] * 3}" for i, w in enumerate(WORDS[:40]))) == "symbols"
+    assert quality.line_fault("Smith & Sons & Co. paid $5 for 10% of R&D.") is None
+    assert quality.line_fault(prose(60) + " Fees | taxes | " + prose(60)) is None
+
+
+def test_quality_verdict_agrees_with_labels(spark, sf001):
+    verdicts = quality.assess_quality(jobs.table(spark, sf001, "documents")).select("doc_id", "kept")
+    rows = verdicts.join(jobs.table(spark, sf001, "labels"), "doc_id").collect()
+    junk, clean = ([r.kept for r in rows if r.quality == q] for q in (0, 1))
+    assert sum(junk) <= 0.05 * len(junk) and sum(clean) >= 0.95 * len(clean)
+
+
 def test_site_lines(docs, none):
     got = lines.drop_site_boilerplate(docs).collect()
     shared = "Read more on our pages."
