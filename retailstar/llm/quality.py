@@ -107,11 +107,12 @@ def assess_quality(docs: DataFrame, max_removed: float = 0.5) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, max_removed: float = 0.5) -> DataFrame:
-    """The documents that pass, with all their columns and unchanged text."""
-    names = docs.columns
+    """The documents that pass, with all their columns; text has lost its failed lines, and n_chars, if there, counts the rest."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[[assess(t, max_removed)[6] for t in batch["text"]]][names]
+            judged = [assess(t, max_removed) for t in batch["text"]]
+            good = batch.assign(text=pd.Series([x[-1] for x in judged], batch.index, object))[[x[6] for x in judged]]
+            yield good.assign(n_chars=good["text"].map(len).astype("int64")) if "n_chars" in good else good
 
     return docs.mapInPandas(keep, docs.schema)

@@ -164,6 +164,13 @@ def test_quality_verdict_agrees_with_labels(spark, sf001):
     assert sum(junk) <= 0.05 * len(junk) and sum(clean) >= 0.95 * len(clean)
 
 
+def test_kept_documents_lose_their_failed_lines(spark, none):
+    good = prose(40)
+    frame = spark.createDataFrame([(1, f"Home | About | Contact\n{good}", 1), (2, "Home | About", 1)], "doc_id long, text string, n_chars long")
+    assert [tuple(r) for r in quality.keep_good_documents(frame).collect()] == [(1, good, len(good))]
+    assert quality.keep_good_documents(none).count() == 0
+
+
 def test_site_lines(docs, none):
     got = lines.drop_site_boilerplate(docs).collect()
     shared = "Read more on our pages."
