@@ -1,40 +1,109 @@
-"""Score documents by the cross-entropy difference of two n-gram models."""
+"""Score documents by the cross-entropy difference of two bigram language models."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.common import materialise, rows_with_ids
+from retailstar.llm.common import BROADCAST_IDS, materialise, rows_with_ids
+
+#: Up to so many words, 8 bytes and a few counts each, are broadcast; more are joined by shuffling.
+BROADCAST_WORDS = 1_000_000
+#: Stands before the first word and after the last one.
+EDGE = 0
+#: Stands for every word outside the vocabulary.
+UNKNOWN = 1
+CORPUS = "corpus"
 
 
-def grams(text: Column, order: int) -> Column:
-    """Hashes of all runs of `order` lower-case words, the first ones padded with blanks."""
+def word_hashes(text: Column) -> Column:
+    """Hashes of the lower-case words."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    shifted = F.arrays_zip(*(F.concat(F.array_repeat(F.lit(""), i), words) for i in range(order)))
-    return F.transform(F.filter(shifted, lambda g: g["0"].isNotNull()), lambda g: F.xxhash64(g))
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def pairs_of(words: Column) -> Column:
+    """(context, word) of every word and of the end of the text; none for a text without words."""
+    edge = F.array(F.lit(EDGE).cast("long"))
+    pairs = F.arrays_zip(F.concat(edge, words).alias("context"), F.concat(words, edge).alias("word"))
+    return F.when(F.size(words) > 0, pairs)
 
 
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, order: int = 2, smoothing: float = 0.1) -> DataFrame:
-    """doc_id, n_tokens and score, the mean loss under the background model minus that under the target model.
+def language_model_scores(
+    docs: DataFrame,
+    samples: DataFrame,
+    scores: Mapping[str, tuple[str, str]],
+    smoothing: float = 0.1,
+    backing: float = 10.0,
+    least_uses: int = 3,
+) -> DataFrame:
+    """doc_id, n_tokens and, per entry of scores, the mean loss under its second model minus that under its first.
 
-    The background model counts all documents, the target model those in target_ids; both use the n-grams of the whole
-    corpus as vocabulary and the same smoothing. High scores read like the target. Documents without words score
-    null. Rows that share a doc_id are scored together.
+    samples has a doc_id and a 0/1 column for each model's training documents; the model "corpus" learns from all
+    documents. All models share one vocabulary: the words used least_uses times in the samples; rarer ones, of which the
+    samples tell nothing reliable, count as one unknown word. P(word | context) is (pair count + backing * P(word)) /
+    (context count + backing), so an unseen pair counts by its word, and after an unknown word it is P(word). Documents
+    without words score null. Rows that share a doc_id are scored together.
     """
-    text = docs.select("doc_id", "text")
-    target = rows_with_ids(text, "doc_id", materialise(target_ids.distinct()))
-    seen = text.select(F.explode(grams(F.col("text"), order)).alias("gram"), F.lit(0).alias("hit"))
-    seen = seen.union(target.select(F.explode(grams(F.col("text"), order)), F.lit(1)))
-    counts = materialise(seen.groupBy("gram").agg(F.sum(1 - F.col("hit")).alias("n"), F.sum("hit").alias("k")))
-    size = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("k"), F.lit(0)).alias("k")).first()
-    shift = F.log(F.lit((size.n + smoothing * size.v + 1e-9) / (size.k + smoothing * size.v + 1e-9)))
-
-    def gain(n: Column, k: Column) -> Column:
-        return F.log((k + smoothing) / (n + smoothing)) + shift
-
-    # Most n-grams stand once in the corpus and never in the target: they need no row to be joined.
-    known = counts.where("n > 1 or k > 0").select("gram", gain(F.col("n"), F.col("k")).alias("gain"))
-    uses = text.select("doc_id", F.explode_outer(grams(F.col("text"), order)).alias("gram"))
-    value = F.when(F.col("gram").isNotNull(), F.coalesce("gain", gain(F.lit(1), F.lit(0))))
-    return uses.join(known, "gram", "left").groupBy("doc_id").agg(F.count("gram").alias("n_tokens"), F.avg(value).alias("score"))
+    names = [c for c in samples.columns if c != "doc_id"]
+    models = [CORPUS, *names]
+    members = materialise(samples.groupBy("doc_id").agg(*(F.max(c).cast("long").alias(c) for c in names)))
+    few = members.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    hashes = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    sampled = rows_with_ids(hashes, "doc_id", members.select("doc_id"))
+    uses = sampled.select(F.explode("words").alias("known")).groupBy("known").count()
+    # Small numbers instead of hashes: they take a fraction of the room when shuffled.
+    known = uses.where(F.col("count") >= least_uses).select("known", (F.monotonically_increasing_id() + UNKNOWN + 1).alias("number"))
+    edge = docs.sparkSession.range(1).select(F.lit(EDGE).cast("long"), F.lit(EDGE).cast("long"))
+    known = materialise(known.union(edge))
+    small = known.count() <= BROADCAST_WORDS
+
+    def sized(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if small else table
+
+    pairs = hashes.join(F.broadcast(members) if few else members, "doc_id", "left")
+    pairs = pairs.select("doc_id", *names, F.explode_outer(pairs_of(F.col("words"))).alias("pair")).select("doc_id", *names, "pair.*")
+    for column in ("context", "word"):
+        pairs = pairs.join(sized(known), F.col(column) == F.col("known"), "left")
+        pairs = pairs.withColumn(column, F.when(F.col(column).isNotNull(), F.coalesce("number", F.lit(UNKNOWN)))).drop("known", "number")
+    pairs = materialise(pairs)
+
+    def totals(*keys: str) -> DataFrame:
+        return counts.groupBy(*keys).agg(*(F.sum(m).alias(f"{m}_{keys[0]}") for m in models))
+
+    samples_seen = (F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names)
+    counts = materialise(pairs.where("word is not null").groupBy("context", "word").agg(F.count("*").alias(CORPUS), *samples_seen))
+    words = materialise(totals("word"))
+    size = words.agg(F.count("*").alias("v"), *(F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in models)).first()
+
+    def single(model: str) -> Column:
+        return (F.col(f"{model}_word") + smoothing) / ((size[model] + smoothing * size.v) or 1.0)
+
+    def conditional(model: str) -> Column:
+        return (F.col(model) + backing * single(model)) / (F.col(f"{model}_context") + backing)
+
+    after_unknown = F.col("context") == UNKNOWN
+    by_word = words.select("word", *(F.log(single(a) / single(b)).alias(s) for s, (a, b) in scores.items()))
+    by_pair = counts.where(~after_unknown).join(sized(words), "word").join(sized(totals("context")), "context")
+    by_pair = by_pair.select("context", "word", *(F.log(conditional(a) / conditional(b)).alias(s) for s, (a, b) in scores.items()))
+
+    sums = [F.sum(s).alias(s) for s in scores]
+    n_tokens, n_losses = F.count(F.when(F.col("word") != EDGE, 1)).alias("n_tokens"), F.count("word").alias("n_losses")
+    sizes = pairs.groupBy("doc_id").agg(n_tokens, n_losses, *(F.lit(None).cast("double").alias(s) for s in scores))
+    none = [F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_losses")]
+    parts = sizes
+    for gains in (
+        pairs.where(after_unknown).select("doc_id", "word").join(sized(by_word), "word"),
+        pairs.where(~after_unknown).select("doc_id", "context", "word").join(by_pair, ["context", "word"]),
+    ):
+        parts = parts.unionByName(gains.groupBy("doc_id").agg(*sums).select("doc_id", *none, *scores))
+    parts = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_losses").alias("n_losses"), *sums)
+    return parts.select("doc_id", "n_tokens", *((F.col(s) / F.col("n_losses")).alias(s) for s in scores))
+
+
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, smoothing: float = 0.1) -> DataFrame:
+    """doc_id, n_tokens and score: high scores read more like the documents in target_ids than like all documents."""
+    samples = target_ids.select("doc_id", F.lit(1).alias("target"))
+    return language_model_scores(docs, samples, {"score": ("target", CORPUS)}, smoothing)

@@ -206,6 +206,33 @@ def test_scores_separate_held_out_documents(spark, none):
     assert scoring.cross_entropy_difference(none, target).count() == 0
 
 
+def test_scores_match_plain_bigram_models(spark):
+    texts = ["a b a b c a", "a b", "c c d", "b a d", "e"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # "c" stands once in the target, too rarely for the vocabulary, as do "d" and "e".
+    vocabulary = {"a", "b", "?", "$"}
+
+    def pairs_in(text):
+        words = [w if w in vocabulary else "?" for w in text.split()]
+        return list(zip(["$", *words], [*words, "$"]))
+
+    def model(chosen):
+        pairs = Counter(p for t in chosen for p in pairs_in(t))
+        words, contexts = Counter(), Counter()
+        for (context, word), n in pairs.items():
+            words[word] += n
+            contexts[context] += n
+        single = {w: (words[w] + 0.1) / (sum(words.values()) + 0.1 * len(vocabulary)) for w in vocabulary}
+        return lambda c, w: single[w] if c == "?" else (pairs[c, w] + 10 * single[w]) / (contexts[c] + 10)
+
+    target, corpus = model(texts[:2]), model(texts)
+    assert all(abs(sum(target(c, w) for w in vocabulary) - 1) < 1e-9 for c in vocabulary)
+    got = {r.doc_id: r for r in scoring.cross_entropy_difference(frame, frame.where("doc_id < 2").select("doc_id")).collect()}
+    for i, text in enumerate(texts):
+        gains = [np.log(target(*p) / corpus(*p)) for p in pairs_in(text)]
+        assert got[i].n_tokens == len(text.split()) and abs(got[i].score - np.mean(gains)) < 1e-9
+
+
 def test_articles(spark):
     # Pages made up for the test, one with missing end tags.
     page = (
