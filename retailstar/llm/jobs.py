@@ -15,7 +15,7 @@ from retailstar.llm.lines import drop_site_boilerplate
 from retailstar.llm.mixing import mix_documents
 from retailstar.llm.passages import drop_repeated_passages
 from retailstar.llm.quality import assess_quality
-from retailstar.llm.scoring import cross_entropy_difference
+from retailstar.llm.scoring import CORPUS, language_model_scores
 from retailstar.llm.similarity import similar_documents
 from retailstar.llm.token_files import read_token_files, write_token_files
 from retailstar.llm.wrappers import extract_articles
@@ -59,9 +59,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document how much more it reads like documents labelled as good than like the whole corpus."""
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return cross_entropy_difference(table(spark, folder, "documents"), good)
+    """Per document how much more it reads like good clean documents than like the corpus, and like toxic than like other ones."""
+    samples = table(spark, folder, "labels").selectExpr(
+        "doc_id", "int(quality = 1 and toxic = 0) as good", "int(toxic = 1) as toxic", "int(toxic = 0) as harmless"
+    )
+    scores = {"score": ("good", CORPUS), "toxicity": ("toxic", "harmless")}
+    return language_model_scores(table(spark, folder, "documents"), samples, scores)
 
 
 def site_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -233,6 +233,18 @@ def test_scores_match_plain_bigram_models(spark):
         assert got[i].n_tokens == len(text.split()) and abs(got[i].score - np.mean(gains)) < 1e-9
 
 
+def test_held_out_toxic_documents_stand_out(spark, sf001, tmp_path):
+    labels = jobs.table(spark, sf001, "labels")
+    held_out = "pmod(xxhash64(doc_id), 2) = 0"
+    labels.where(f"not {held_out}").write.parquet(f"{tmp_path}/labels.parquet")
+    jobs.table(spark, sf001, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.corpus_scores(spark, str(tmp_path)).join(labels.where(held_out), "doc_id").where("quality = 1").collect()
+    for column, sign in (("toxicity", 1), ("score", -1)):
+        toxic, harmless = ([sign * r[column] for r in rows if r.toxic == t] for t in (1, 0))
+        above = np.mean([[x > y for y in harmless] for x in toxic])
+        assert above > 0.65
+
+
 def test_articles(spark):
     # Pages made up for the test, one with missing end tags.
     page = (
