@@ -53,7 +53,7 @@ def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Half of the corpus's tokens, sampled so that small sources, languages and topics count for more."""
+    """The corpus with large sources, languages and topics thinned out, so that small ones count for more."""
     mixed = mix_documents(table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "lang", "mix.*")
 

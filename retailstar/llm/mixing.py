@@ -53,15 +53,16 @@ def fit_cells(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], flat
 def mix_documents(
     docs: DataFrame,
     targets: Mapping[str, Mapping[str, float]] | None = None,
-    token_share: float = 0.5,
+    token_share: float | None = None,
     flatten: float = 0.7,
     rounds: int = 8,
     seed: int = 17,
 ) -> DataFrame:
     """Sample documents so that tokens per source, language and topic approach the target shares.
 
-    Returns the sampled rows with their columns and `mix`, a struct of topic, n_tokens and probability. token_share is
-    the part of all tokens to aim at; cells that hold too few tokens are taken whole. A null source or language is a
+    Returns the sampled rows with their columns and `mix`, a struct of topic, n_tokens and probability. Only
+    cells with more tokens than their target share lose documents; the others are taken whole. token_share, if given, is
+    a budget: the part of all tokens to aim at. A null source or language is a
     value of its own. Texts without words carry no tokens and are left out. Equal rows share one fate, and a
     repeated run takes the same documents.
     """
@@ -74,6 +75,7 @@ def mix_documents(
     rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("cell"), F.regexp_count(text, F.lit(r"\S+")).alias("n"))
     sums = materialise(rows.where("n > 0").groupBy("cell").agg(F.sum("n").alias("n_tokens")).select("cell.*", "n_tokens"))
     fitted = fit_cells(sums, targets or {}, flatten, rounds)
+    budget = 1.0 if token_share is None else token_share
     whole = sums.agg(F.sum("n_tokens").alias("whole"))
     fitted_sum = fitted.agg(F.sum("weight").alias("fitted"))
     rates = (
@@ -81,7 +83,7 @@ def mix_documents(
         .join(F.broadcast(fitted_sum))
         .select(
             F.struct(*MARGINS).alias("cell"),
-            F.least(F.lit(1.0), F.col("weight") / F.col("fitted") * F.col("whole") * token_share / F.col("n_tokens")).alias("p"),
+            F.least(F.lit(1.0), F.col("weight") / F.col("fitted") * F.col("whole") * budget / F.col("n_tokens")).alias("p"),
         )
     )
     rates = materialise(rates)

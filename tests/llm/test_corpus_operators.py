@@ -192,6 +192,13 @@ def test_mixing_meets_target_shares(spark, none):
     assert mixing.mix_documents(none).count() == 0
 
 
+def test_mixing_takes_small_cells_whole(spark):
+    rows = [(i, prose(20), "en", "big" if i % 10 else "small") for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    taken = dict(mixing.mix_documents(frame, {"source": {"big": 0.8, "small": 0.2}}).groupBy("source").count().collect())
+    assert taken["small"] == 200 and abs(taken["big"] - 1600) < 80
+
+
 def test_scores_separate_held_out_documents(spark, none):
     def text(good):
         return " ".join(RANDOM.choices(WORDS[:60] if good else WORDS[40:100], k=80))
