@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar.llm.classifier import quality_scores
 from retailstar.llm.common import shared_folder
 from retailstar.llm.contamination import find_benchmark_passages
 from retailstar.llm.licenses import find_notices
@@ -100,3 +101,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_articles(table(spark, folder, "pages"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the probability of good quality; a third of the labels is held out for judging it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_scores(table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
