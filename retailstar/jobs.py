@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.plans import (
-    customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
+    baskets, customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
 )
 from retailstar.sources.star import Star, load_star
 
@@ -447,6 +447,13 @@ def validate_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return run(star_at(spark, root))
 
 
+def required_field_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every missing value in a required column of the nine star tables."""
+    from retailstar.operators.quality import required_field_gaps as run
+
+    return run(star_at(spark, root))
+
+
 def star_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every constraint violation across the nine star tables."""
     from retailstar.operators.quality import star_quality_report as run
@@ -540,3 +547,13 @@ def regional_discount_analysis(spark: SparkSession, root: str) -> DataFrame:
 def q4_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Fourth-quarter share of each year's revenue."""
     return findings.q4_revenue_share(star_at(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    return baskets.products_bought_together(star_at(spark, root))
+
+
+def late_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per load and order month, with those loaded over a month late."""
+    return trends.late_load_report(star_at(spark, root), 31)

@@ -11,7 +11,7 @@ from types import ModuleType
 
 from retailstar.operators import loading, quality
 from retailstar.plans import (
-    customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
+    baskets, customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
 )
 
 
@@ -25,5 +25,5 @@ def _collect(*modules: ModuleType) -> dict[str, str]:
 
 
 ORACLE_SQL: dict[str, str] = _collect(
-    sales, trends, products, customers, geography, shipping, executive, segmentation, findings, quality, loading
+    sales, trends, products, customers, geography, shipping, executive, segmentation, findings, baskets, quality, loading
 )

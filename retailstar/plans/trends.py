@@ -180,6 +180,23 @@ def _net(c: str = "sales") -> F.Column:
     return F.col(c) * (F.lit(1) - F.col("discount"))
 
 
+def late_load_report(star: Star, late_days: int = 31) -> DataFrame:
+    """Lines per load month and order month, and how many were loaded over late_days days after their order.
+
+    Lines without a load time form one row per order month with no load month.
+    """
+    load_month, order_month = F.trunc("created_at", "month"), F.trunc("order_date", "month")
+    lag = F.datediff(F.col("created_at").cast("date"), F.col("order_date"))
+    out = star.fact_sales.groupBy(load_month.alias("_load"), order_month.alias("_order")).agg(
+        M.n_lines("lines"), F.count_if(lag > late_days).alias("late_lines"),
+    ).select(
+        month_text(F.col("_load")).alias("load_month"), month_text(F.col("_order")).alias("order_month"),
+        F.months_between("_load", "_order").alias("months_late"), "lines", "late_lines",
+    ).orderBy("load_month", "order_month")
+    return typed(out, [("load_month", "string"), ("order_month", "string"), ("months_late", "int"),
+                       ("lines", "bigint"), ("late_lines", "bigint")])
+
+
 def discount_impact(star: Star) -> DataFrame:
     cat = LB.ladder(F.col("discount"), LB.DISCOUNT_CATEGORIES_4, LB.DISCOUNT_CATEGORIES_4_ELSE)
     agg = star.fact_sales.groupBy(cat.alias("discount_category")).agg(
@@ -337,3 +354,10 @@ FROM (SELECT customer_id, CASE WHEN n = 1 THEN 'One-Time' WHEN n <= 5 THEN 'Occa
                                WHEN n <= 10 THEN 'Regular (6-10)' ELSE 'Frequent (11+)' END AS ctype
       FROM (SELECT customer_id, count(DISTINCT order_id) AS n FROM fact_sales GROUP BY 1))
 GROUP BY ctype"""
+
+LATE_LOAD_REPORT_SQL = f"""
+SELECT strftime(created_at, '%Y-%m') AS load_month, {Q.month()} AS order_month,
+       CAST(12 * (year(created_at) - year(order_date)) + month(created_at) - month(order_date) AS INTEGER) AS months_late,
+       count(*) AS lines,
+       count(*) FILTER (WHERE CAST(created_at AS DATE) - CAST(order_date AS DATE) > 31) AS late_lines
+FROM fact_sales GROUP BY 1, 2, 3"""

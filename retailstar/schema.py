@@ -94,6 +94,9 @@ STAR_TABLES = [
 # Fixed-size lookup dimensions: safe to broadcast once their size is checked.
 LOOKUP_TABLES = ["dim_market", "dim_category", "dim_subcategory", "dim_ship_mode", "dim_order_priority"]
 
+# Columns that a star row may leave empty; every other column is required.
+OPTIONAL_COLUMNS = {"avg_delivery_days", "shipping_cost", "created_at", "updated_at"}
+
 # Primary key (first column) of each star table.
 PRIMARY_KEYS = {name: SCHEMAS[name].fields[0].name for name in STAR_TABLES}
 

@@ -91,8 +91,8 @@ def test_corrections_stream_the_fact_through_broadcast_joins(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
-def test_orphan_checks_broadcast_parent_keys(spark, sf001):
-    from retailstar.operators.quality import check_foreign_keys
+def test_row_checks_scan_the_fact_once_and_broadcast_parent_keys(spark, sf001):
+    from retailstar.operators.quality import check_rows, required_field_gaps
     from retailstar.schema import STAR_TABLES
     from retailstar.sources.star import Star, read_table
 
@@ -101,8 +101,10 @@ def test_orphan_checks_broadcast_parent_keys(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         star = Star(**{n: read_table(spark, sf001, n) for n in STAR_TABLES})
-        lines = plan_text(check_foreign_keys(star)).splitlines()
-        anti = [line for line in lines if "LeftAnti" in line]
-        assert anti and all("BroadcastHashJoin" in line for line in anti), anti
+        lines = plan_text(check_rows(star)).splitlines()
+        joins = [line for line in lines if "LeftOuter" in line]
+        assert joins and all("BroadcastHashJoin" in line for line in joins), joins
+        for checked in (check_rows(star), required_field_gaps(star)):
+            assert sum("fact_sales.parquet" in line for line in plan_text(checked).splitlines()) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
