@@ -509,6 +509,21 @@ def warehouse_initial_load(spark: SparkSession, root: str, out_root: str | None
     return run(_extract(spark, root), Lookups.from_star(star_at(spark, root)), out)
 
 
+def quarter_end_close(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply the corrections, append the extract and explain each month's revenue from opening to closing."""
+    from retailstar.operators.closing import close_quarter
+
+    corrections = spark.read.parquet(f"{root.rstrip('/')}/sale_corrections.parquet")
+    return close_quarter(star_at(spark, root), _extract(spark, root), corrections, _out_root(spark, out_root, "close"))
+
+
+def merge_duplicate_dimensions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Merge customers, products and places entered more than once and repoint their sales lines."""
+    from retailstar.operators.merging import merge_duplicate_dimensions as run
+
+    return run(star_at(spark, root), _out_root(spark, out_root, "merged"))
+
+
 # -- published tables ------------------------------------------------------------------
 
 def customer_profile_scored(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

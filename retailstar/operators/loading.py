@@ -59,6 +59,7 @@ REQUIRED_FIELDS = [
 MAX_NAME_LENGTH = 255
 INITIAL_LOAD = "initial"
 GROWING_TABLES = ["fact_sales", "dim_customer", "dim_product", "dim_location"]
+FACT_ORDER = ["order_date", "sale_id"]
 HIGH_WATER_TABLE = "key_high_water"
 HIGH_WATER_SCHEMA = "table_name string, max_id bigint, load_batch string"
 RESOLVED_SCHEMA = (
@@ -301,15 +302,17 @@ def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def _write_partitioned(df: DataFrame, path: str, sort_by: str | None = None) -> None:
+def _write_partitioned(df: DataFrame, path: str, *sort_by: str) -> None:
     """Replace only the load_batch partitions present in ``df`` (idempotent re-runs).
 
-    Rebalancing on the partition column lets adaptive execution cut the run's
-    rows into right-sized files rather than one small file per task.
+    With ``sort_by``, each file covers a narrow range of those columns, so a
+    filter on them skips whole files. Otherwise rebalancing lets adaptive
+    execution cut the run's rows into right-sized files.
     """
-    out = df.hint("rebalance", "load_batch")
     if sort_by:
-        out = out.sortWithinPartitions(sort_by)
+        out = df.repartitionByRange("load_batch", *sort_by).sortWithinPartitions("load_batch", *sort_by)
+    else:
+        out = df.hint("rebalance", "load_batch")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_batch").parquet(path))
 
@@ -317,15 +320,15 @@ def _write_partitioned(df: DataFrame, path: str, sort_by: str | None = None) ->
 def publish_warehouse(star: Star, root: str, batch: str = INITIAL_LOAD) -> None:
     """Write a star into the warehouse layout under ``root``.
 
-    The growing tables are sorted by their key within partitions and written
-    under ``load_batch=<batch>``; the fixed lookups are written as they are.
+    The growing tables are written under ``load_batch=<batch>``, in files of
+    neighbouring dates or keys; the fixed lookups are written as they are.
     """
     for name in LOOKUP_TABLES:
         star.table(name).write.mode("overwrite").parquet(table_path(root, name))
     for name in GROWING_TABLES:
         df = star.table(name).select(*SCHEMAS[name].fieldNames()).withColumn("load_batch", F.lit(batch))
-        key = "order_date" if name == "fact_sales" else SCHEMAS[name].fields[0].name
-        _write_partitioned(df, table_path(root, name), key)
+        order = FACT_ORDER if name == "fact_sales" else [PRIMARY_KEYS[name]]
+        _write_partitioned(df, table_path(root, name), *order)
     spark = star.spark
     _record_high_water(spark, root, batch, {
         name: read_warehouse_table(spark, root, name).agg(F.max(PRIMARY_KEYS[name])).first()[0] or 0
@@ -390,7 +393,7 @@ def warehouse_initial_load(
 
     resolved = resolve_keys(accepted, dims)
     fact = fact_rows(accepted, resolved, None, stamp, INITIAL_LOAD)
-    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), "order_date")
+    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), *FACT_ORDER)
 
     written = {t: read_warehouse_table(spark, root, t) for t in GROWING_TABLES}
     expected = {"fact_sales": accepted.count()}
@@ -415,7 +418,7 @@ def warehouse_initial_load(
     return out
 
 
-def _read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+def read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table_path(root, name))
     except AnalysisException:  # nothing appended yet
@@ -439,9 +442,9 @@ def incremental_sales_append(
     """
     spark = extract.sparkSession
     appended = spark.createDataFrame([], RESOLVED_SCHEMA)
-    logged = _read_log(spark, root, "load_lines")
+    logged = read_log(spark, root, "load_lines")
     if logged is not None:
-        finished = _read_log(spark, root, "load_batches")
+        finished = read_log(spark, root, "load_batches")
         open_lines = logged if finished is None else logged.join(finished.select("load_batch").distinct(), "load_batch", "left_anti")
         at_hand = extract.select("extract_line_id", F.lit(True).alias("at_hand")).distinct()
         # At most one run is open unless loads ran side by side.
@@ -502,7 +505,7 @@ def _append_run(
     first_sale_id = _next_id(spark, root, "fact_sales", run_id, before(star.fact_sales))
     fact = fact_rows(accepted, resolved.select("extract_line_id", "customer_id", "product_id", "location_id"),
                      first_sale_id, stamp, run_id)
-    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), "order_date")
+    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), *FACT_ORDER)
     marks["fact_sales"] = fact.agg(F.max("sale_id")).first()[0] or first_sale_id - 1
     _write_partitioned(quarantine_rows(quarantined).withColumn("load_batch", F.lit(run_id)),
                        table_path(root, "quarantine"))
