@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -45,6 +46,7 @@ from retailstar.schema import (
     MSG_SHIP_BEFORE_ORDER,
     PRIMARY_KEYS,
     SCHEMAS,
+    STAR_TABLES,
 )
 from retailstar.sources.star import LOOKUP_BROADCAST_MAX_ROWS, Star
 
@@ -216,7 +218,7 @@ def extract_dimension_keys(extract: DataFrame, lookups: Lookups) -> DataFrame:
 
 # -- dimensions and fact --------------------------------------------------------------------
 
-_DIM_SPECS = {
+DIMENSION_SPECS = {
     # dimension table: (id column, normal-form key columns, survivor attributes)
     "dim_customer": ("customer_id", ["n_customer_code"], ["customer_name", "segment"]),
     "dim_product": ("product_id", ["n_product_code"], ["product_name", "subcategory_id"]),
@@ -226,7 +228,7 @@ _DIM_SPECS = {
 
 def existing_keys(dim: DataFrame, table: str) -> DataFrame:
     """Existing dimension rows by normal-form natural key; duplicates resolve to the lowest id."""
-    id_col, key_cols, _ = _DIM_SPECS[table]
+    id_col, key_cols, _ = DIMENSION_SPECS[table]
     source = {"n_customer_code": "customer_code", "n_product_code": "product_code",
               "n_city": "city", "n_state": "state", "n_country": "country"}
     return dim.groupBy(*[normal_form(source[k]).alias(k) for k in key_cols]).agg(F.min(id_col).alias(id_col))
@@ -238,7 +240,7 @@ def new_dimension_rows(accepted: DataFrame, table: str, known: DataFrame | None,
 
     Survivor attributes come from the key's earliest line (lowest extract_line_id).
     """
-    id_col, key_cols, attrs = _DIM_SPECS[table]
+    id_col, key_cols, attrs = DIMENSION_SPECS[table]
     per_key = accepted.groupBy(*key_cols).agg(
         F.min_by(F.struct(*[F.col(a) for a in attrs]), F.col("extract_line_id")).alias("_first")
     )
@@ -283,7 +285,7 @@ def fact_rows(accepted: DataFrame, resolved: DataFrame, first_sale_id: int | Non
 def resolve_keys(accepted: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """extract_line_id with the customer, product and location ids of its natural keys."""
     out = accepted.select("extract_line_id", "n_customer_code", "n_product_code", "n_city", "n_state", "n_country")
-    for table, (id_col, key_cols, _) in _DIM_SPECS.items():
+    for table, (id_col, key_cols, _) in DIMENSION_SPECS.items():
         out = out.join(dims[table].select(*key_cols, id_col), key_cols)
     return out.select("extract_line_id", "customer_id", "product_id", "location_id")
 
@@ -302,7 +304,7 @@ def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def _write_partitioned(df: DataFrame, path: str, *sort_by: str) -> None:
+def write_partitioned(df: DataFrame, path: str, *sort_by: str) -> None:
     """Replace only the load_batch partitions present in ``df`` (idempotent re-runs).
 
     With ``sort_by``, each file covers a narrow range of those columns, so a
@@ -317,32 +319,34 @@ def _write_partitioned(df: DataFrame, path: str, *sort_by: str) -> None:
      .partitionBy("load_batch").parquet(path))
 
 
-def publish_warehouse(star: Star, root: str, batch: str = INITIAL_LOAD) -> None:
+def publish_warehouse(star: Star, root: str, batch: str = INITIAL_LOAD, tables: Sequence[str] = STAR_TABLES) -> None:
     """Write a star into the warehouse layout under ``root``.
 
     The growing tables are written under ``load_batch=<batch>``, in files of
     neighbouring dates or keys; the fixed lookups are written as they are.
     """
+    growing = [name for name in GROWING_TABLES if name in tables]
     for name in LOOKUP_TABLES:
-        star.table(name).write.mode("overwrite").parquet(table_path(root, name))
-    for name in GROWING_TABLES:
+        if name in tables:
+            star.table(name).write.mode("overwrite").parquet(table_path(root, name))
+    for name in growing:
         df = star.table(name).select(*SCHEMAS[name].fieldNames()).withColumn("load_batch", F.lit(batch))
         order = FACT_ORDER if name == "fact_sales" else [PRIMARY_KEYS[name]]
-        _write_partitioned(df, table_path(root, name), *order)
+        write_partitioned(df, table_path(root, name), *order)
     spark = star.spark
-    _record_high_water(spark, root, batch, {
+    record_high_water(spark, root, batch, {
         name: read_warehouse_table(spark, root, name).agg(F.max(PRIMARY_KEYS[name])).first()[0] or 0
-        for name in GROWING_TABLES
+        for name in growing
     })
 
 
-def _record_high_water(spark: SparkSession, root: str, load_batch: str, marks: dict[str, int]) -> None:
+def record_high_water(spark: SparkSession, root: str, load_batch: str, marks: dict[str, int]) -> None:
     """Record the largest id of each growing table after a load run (one partition per run)."""
     rows = [(name, int(max_id), load_batch) for name, max_id in marks.items()]
-    _write_partitioned(spark.createDataFrame(rows, HIGH_WATER_SCHEMA), table_path(root, HIGH_WATER_TABLE))
+    write_partitioned(spark.createDataFrame(rows, HIGH_WATER_SCHEMA), table_path(root, HIGH_WATER_TABLE))
 
 
-def _next_id(spark: SparkSession, root: str, table: str, run_id: str, current: DataFrame) -> int:
+def next_id(spark: SparkSession, root: str, table: str, run_id: str, current: DataFrame) -> int:
     """The first unused id of ``table``: one past its high-water mark from earlier runs.
 
     Marks are a few rows per load run, so finding the next id does not scan the
@@ -380,20 +384,20 @@ def warehouse_initial_load(
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     typed = type_extract(extract, lookups).checkpoint(eager=True)
     accepted, quarantined = split_extract(typed)
-    _write_partitioned(quarantine_rows(quarantined).withColumn("load_batch", F.lit(INITIAL_LOAD)),
+    write_partitioned(quarantine_rows(quarantined).withColumn("load_batch", F.lit(INITIAL_LOAD)),
                        table_path(root, "quarantine"))
 
     for name in LOOKUP_TABLES:
         getattr(lookups, name).write.mode("overwrite").parquet(table_path(root, name))
     dims = {}
-    for table in _DIM_SPECS:
+    for table in DIMENSION_SPECS:
         rows = new_dimension_rows(accepted, table, None, 1, stamp, INITIAL_LOAD)
-        _write_partitioned(rows, table_path(root, table))
+        write_partitioned(rows, table_path(root, table))
         dims[table] = _with_normal_keys(read_warehouse_table(spark, root, table), table)
 
     resolved = resolve_keys(accepted, dims)
     fact = fact_rows(accepted, resolved, None, stamp, INITIAL_LOAD)
-    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), *FACT_ORDER)
+    write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), *FACT_ORDER)
 
     written = {t: read_warehouse_table(spark, root, t) for t in GROWING_TABLES}
     expected = {"fact_sales": accepted.count()}
@@ -404,7 +408,7 @@ def warehouse_initial_load(
         got = written[table].count()
         if got != want:
             raise RuntimeError(f"{table}: wrote {got} rows, expected {want}")
-    _record_high_water(spark, root, INITIAL_LOAD, {
+    record_high_water(spark, root, INITIAL_LOAD, {
         t: written[t].agg(F.max(PRIMARY_KEYS[t])).first()[0] or 0 for t in GROWING_TABLES
     })
 
@@ -477,45 +481,45 @@ def _append_run(
         raise ValueError("rejected lines in the batch; nothing was written")
     if not resumed:
         lines = typed.select("extract_line_id", "batch_id").distinct().withColumn("load_batch", F.lit(run_id))
-        _write_partitioned(lines, table_path(root, "load_lines"))
+        write_partitioned(lines, table_path(root, "load_lines"))
 
     # Rows of an earlier attempt at this same run are replaced, not counted as existing.
     def before(df: DataFrame) -> DataFrame:
         return df.where(F.col("load_batch") != F.lit(run_id))
 
     resolved_dims, flags, marks = {}, {}, {}
-    for table, (id_col, key_cols, _) in _DIM_SPECS.items():
+    for table, (id_col, key_cols, _) in DIMENSION_SPECS.items():
         current = before(star.table(table))
         known = existing_keys(current, table)
-        first_id = _next_id(spark, root, table, run_id, current)
+        first_id = next_id(spark, root, table, run_id, current)
         new_rows = new_dimension_rows(accepted, table, known, first_id, stamp, run_id)
         marks[table] = new_rows.agg(F.max(id_col)).first()[0] or first_id - 1
-        _write_partitioned(new_rows, table_path(root, table))
+        write_partitioned(new_rows, table_path(root, table))
         # New rows carry ids from a checkpointed numbering, so they are stable to reuse here.
         fresh = _with_normal_keys(new_rows, table).select(*key_cols, id_col)
         resolved_dims[table] = known.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True)))
         flags[table] = f"is_new_{table.split('_', 1)[1]}"
 
     lines = accepted.select("extract_line_id", "n_customer_code", "n_product_code", "n_city", "n_state", "n_country")
-    for table, (id_col, key_cols, _) in _DIM_SPECS.items():
+    for table, (id_col, key_cols, _) in DIMENSION_SPECS.items():
         lines = lines.join(resolved_dims[table].withColumnRenamed("_new", flags[table]), key_cols)
     resolved = lines.select("extract_line_id", "customer_id", "product_id", "location_id", *flags.values())
     resolved = resolved.checkpoint(eager=True)
 
-    first_sale_id = _next_id(spark, root, "fact_sales", run_id, before(star.fact_sales))
+    first_sale_id = next_id(spark, root, "fact_sales", run_id, before(star.fact_sales))
     fact = fact_rows(accepted, resolved.select("extract_line_id", "customer_id", "product_id", "location_id"),
                      first_sale_id, stamp, run_id)
-    _write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), *FACT_ORDER)
+    write_partitioned(fact.drop("extract_line_id"), table_path(root, "fact_sales"), *FACT_ORDER)
     marks["fact_sales"] = fact.agg(F.max("sale_id")).first()[0] or first_sale_id - 1
-    _write_partitioned(quarantine_rows(quarantined).withColumn("load_batch", F.lit(run_id)),
+    write_partitioned(quarantine_rows(quarantined).withColumn("load_batch", F.lit(run_id)),
                        table_path(root, "quarantine"))
-    _record_high_water(spark, root, run_id, marks)
+    record_high_water(spark, root, run_id, marks)
     # The batch log is written last: a run that fails before it is simply run again.
     batch_log = (
         typed.groupBy("batch_id").agg(F.count_if(F.col("reject_reason").isNull()).alias("lines"))
         .withColumn("load_batch", F.lit(run_id)).withColumn("applied_at", stamp)
     )
-    _write_partitioned(batch_log, table_path(root, "load_batches"))
+    write_partitioned(batch_log, table_path(root, "load_batches"))
     return resolved.select(
         F.col("extract_line_id").cast("bigint"), F.col("customer_id").cast("bigint"),
         F.col("product_id").cast("bigint"), F.col("location_id").cast("bigint"),

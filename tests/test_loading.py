@@ -186,7 +186,7 @@ def test_batch_in_two_parts_and_a_stop_halfway(spark, tmp_path, monkeypatch):
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(loading, "_record_high_water", stop)
+        patch.setattr(loading, "record_high_water", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             incremental_sales_append(spark.createDataFrame(rows[:2], EXTRACT_SCHEMA), root)
     incremental_sales_append(spark.createDataFrame(rows, EXTRACT_SCHEMA), root)
