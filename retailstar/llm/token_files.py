@@ -21,16 +21,27 @@ SEQUENCES_PER_BATCH = 256
 INDEX = "path string, part int, doc_id long, first long, n_tokens long"
 
 
-def file_schema(length: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def file_schema(length: int, ids: np.dtype) -> pa.Schema:
+    return pa.schema([("input_ids", pa.list_(pa.from_numpy_dtype(ids), length)), ("mask", pa.list_(pa.bool_(), length))])
+
+
+def id_type(vocabulary_size: int) -> np.dtype:
+    """Two bytes a token where all ids fit, else four."""
+    return np.dtype(np.uint16 if vocabulary_size <= 1 << 16 else np.uint32)
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file and the path there; Spark's s3a addresses are plain s3 ones here."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 class SequenceWriter:
     """Packs ids into sequences of one length and writes them in batches of bounded size."""
 
-    def __init__(self, sink, length: int):
-        self.length, self.waiting, self.n_waiting, self.written = length, [], 0, 0
-        self.writer = ipc.new_file(sink, file_schema(length))
+    def __init__(self, sink, length: int, ids: np.dtype):
+        self.length, self.waiting, self.n_waiting = length, [], 0
+        self.ids, self.schema = ids, file_schema(length, ids)
+        self.writer = ipc.new_file(sink, self.schema)
 
     def add(self, ids: np.ndarray) -> None:
         self.waiting.append(ids)
@@ -45,10 +56,10 @@ class SequenceWriter:
 
     def _write(self, ids: np.ndarray) -> None:
         rest = -len(ids) % self.length
-        mask = np.repeat(np.array([1, 0], np.uint8), [len(ids), rest])
-        columns = [np.append(ids, np.zeros(rest, np.uint32)), mask]
+        mask = np.repeat([True, False], [len(ids), rest])
+        columns = [np.append(ids, np.zeros(rest, self.ids)), mask]
         arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in columns]
-        self.writer.write_batch(pa.record_batch(arrays, schema=file_schema(self.length)))
+        self.writer.write_batch(pa.record_batch(arrays, schema=self.schema))
 
     def close(self) -> None:
         if self.n_waiting:
@@ -57,21 +68,26 @@ class SequenceWriter:
 
 
 class SequenceReader:
-    """Random access to the ids of one file; batches are read only where they are asked for."""
+    """Random access to the ids of one file; batches are read only where they are asked for.
+
+    A local or mounted file is mapped into memory, so its ids are used where they lie.
+    """
 
-    def __init__(self, source):
-        self.file = ipc.open_file(source)
+    def __init__(self, uri: str):
+        system, path = open_folder(uri)
+        mapped = isinstance(system, fs.LocalFileSystem)
+        self.file = ipc.open_file(pa.memory_map(path) if mapped else system.open_input_file(path))
         self.length = self.file.schema.field("input_ids").type.list_size
         self.at, self.ids = -1, None
 
     def ids_between(self, start: int, end: int) -> np.ndarray:
         size = self.length * SEQUENCES_PER_BATCH
-        parts = [np.empty(0, np.uint32)]
+        parts = []
         for batch in range(start // size, -(-end // size)):
             if batch != self.at:
                 self.at, self.ids = batch, self.file.get_batch(batch).column("input_ids").flatten().to_numpy()
             parts.append(self.ids[max(0, start - batch * size) : end - batch * size])
-        return np.concatenate(parts)
+        return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length: int = 2048) -> DataFrame:
@@ -85,16 +101,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = Tokenizer.from_str(model.value)
-        target, base = fs.FileSystem.from_uri(folder)
+        ids_fit = id_type(tokenizer.get_vocab_size())
+        target, base = open_folder(folder)
         target.create_dir(base, recursive=True)
         name, at = f"{uuid.uuid4().hex}.arrow", 0
         with target.open_output_stream(f"{base}/{name}") as sink:
-            writer = SequenceWriter(sink, length)
+            writer = SequenceWriter(sink, length, ids_fit)
             for batch in batches:
                 sizes = []
                 for text in batch["text"]:
                     (coded,) = tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)
-                    ids = np.array([*coded.ids, END_ID], np.uint32)
+                    ids = np.append(np.array(coded.ids, ids_fit), ids_fit.type(END_ID))
                     writer.add(ids)
                     sizes.append(len(ids))
                 firsts = at + np.cumsum([0, *sizes])
@@ -120,8 +137,7 @@ def read_token_files(index: DataFrame) -> DataFrame:
             sums = []
             for row in batch.itertuples():
                 if row.path != path:
-                    source, place = fs.FileSystem.from_uri(row.path)
-                    path, reader = row.path, SequenceReader(source.open_input_file(place))
+                    path, reader = row.path, SequenceReader(row.path)
                 ids = reader.ids_between(row.first, row.first + row.n_tokens)
                 sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
             starts = batch["first"] + batch["part"].map(shared.value)
