@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +18,14 @@ MARGINS = ("source", "lang", "topic")
 
 def text_topic(text: Column) -> Column:
     """A coarse topic from surface signs: legal notices, contact data, tables, or prose."""
+    lower = F.lower(text)
+    legal = [lower.contains(x) for x in ("license", "licence", "copyright", "rights reserved")]
+    # Plain searches first: they are many times faster than patterns, which then run on few texts.
+    address = text.contains("@") & text.rlike("[A-Za-z0-9._-]@[A-Za-z0-9-]+[.]")
     return (
-        F.when(text.rlike("(?i)licen[sc]e|copyright|rights reserved"), "legal")
-        .when(text.rlike("[A-Za-z0-9._-]+@[A-Za-z0-9-]+[.]|https?://"), "contact")
-        .when(text.rlike("[|].*[|]"), "tabular")
+        F.when(reduce(or_, legal), "legal")
+        .when(address | text.contains("http://") | text.contains("https://"), "contact")
+        .when(text.contains("|") & text.rlike("[|].*[|]"), "tabular")
         .otherwise("prose")
     )
 
@@ -58,11 +64,12 @@ def mix_documents(
     rounds: int = 8,
     seed: int = 17,
 ) -> DataFrame:
-    """Sample documents so that tokens per source, language and topic approach the target shares.
+    """Sample documents so that tokens per source, language and topic meet the target shares.
 
-    Returns the sampled rows with their columns and `mix`, a struct of topic, n_tokens and probability. Only
-    cells with more tokens than their target share lose documents; the others are taken whole. token_share, if given, is
-    a budget: the part of all tokens to aim at. A null source or language is a
+    Returns the sampled rows with their columns and `mix`, a struct of topic, n_tokens, probability and copies; a column
+    of docs with that name is replaced. Only cells with more tokens than their target share lose documents. The others are
+    taken whole, and copies says how often each document counts: with it, the shares are met. token_share, if given, is a
+    budget: the part of all tokens to aim at. A null source or language is a
     value of its own. Texts without words carry no tokens and are left out. Equal rows share one fate, and a
     repeated run takes the same documents.
     """
@@ -83,13 +90,16 @@ def mix_documents(
         .join(F.broadcast(fitted_sum))
         .select(
             F.struct(*MARGINS).alias("cell"),
-            F.least(F.lit(1.0), F.col("weight") / F.col("fitted") * F.col("whole") * budget / F.col("n_tokens")).alias("p"),
+            (F.col("weight") / F.col("fitted") * F.col("whole") * budget / F.col("n_tokens")).alias("due"),
         )
     )
     rates = materialise(rates)
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    mix = F.struct(F.col("cell.topic").alias("topic"), F.col("n").alias("n_tokens"), F.col("p").alias("probability"))
-    taken = rows.where("n > 0").join(rates, "cell").where(draw < F.col("p"))
-    return taken.select(*(F.col("row").getField(c).alias(c) for c in docs.columns), mix.alias("mix"))
+    due = F.col("due")
+    copies = (F.floor(due) + (draw < due - F.floor(due)).cast("long")).alias("copies")
+    probability = F.least(F.lit(1.0), due).alias("probability")
+    mix = F.struct(F.col("cell.topic").alias("topic"), F.col("n").alias("n_tokens"), probability, copies)
+    taken = rows.where("n > 0").join(rates, "cell").select("row", mix.alias("mix")).where("mix.copies > 0")
+    return taken.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c != "mix"), "mix")

@@ -199,6 +199,15 @@ def test_mixing_takes_small_cells_whole(spark):
     assert taken["small"] == 200 and abs(taken["big"] - 1600) < 80
 
 
+def test_copies_of_taken_documents_meet_every_target(spark):
+    rows = [(i, prose(20), "efgs"[(i % 10 > 5) + (i % 10 > 7) + (i % 10 > 8)], "one", "x") for i in range(3000)]
+    rows[0] = (0, "a" * 80_000, *rows[0][2:])  # a single very long word
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix string")
+    mixed = mixing.mix_documents(frame, {"lang": dict.fromkeys("efgs", 0.25)})
+    tokens = {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum(F.expr("mix.n_tokens * mix.copies")).alias("n")).collect()}
+    assert all(abs(n / sum(tokens.values()) - 0.25) < 0.02 for n in tokens.values())
+
+
 def test_scores_separate_held_out_documents(spark, none):
     def text(good):
         return " ".join(RANDOM.choices(WORDS[:60] if good else WORDS[40:100], k=80))
