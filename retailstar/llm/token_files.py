@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +38,63 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+class Encoder:
+    """Encodes whole texts, looking up pieces that it has met before.
+
+    A byte-level tokenizer without a normalizer never joins a word with the space or word behind it, so texts that hold no
+    white space but blanks and line feeds, and no added token, are cut there and each distinct piece is encoded once. Other
+    texts and tokenizers are encoded in one go, with the same ids.
+    """
+
+    PIECES = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
+    OTHER_SPACE = re.compile(r"[^\S \n]")
+    #: Pieces are forgotten beyond so many, about 200 MB.
+    KNOWN_PIECES = 1_000_000
+
+    def __init__(self, tokenizer_json: str):
+        settings = json.loads(tokenizer_json)
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ids = id_type(self.tokenizer.get_vocab_size())
+        cut = settings.get("pre_tokenizer") or {}
+        plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+        self.by_piece = plain and not settings.get("normalizer") and len(self.tokenizer.encode("\n").ids) == 1
+        self.added = [t["content"] for t in settings.get("added_tokens", [])]
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, self.ids).tobytes() for c in coded]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces in one go, words as lines of one text; the id of a line feed tells where each one ends."""
+        spaces = [p for p in (*pieces, "\n") if p.isspace()]
+        self.known.update(zip(spaces, self._encode(spaces)))
+        words = [p for p in pieces if not p.isspace()]
+        if words:
+            (coded,) = self._encode(["\n".join(words)])
+            ends = np.flatnonzero(np.frombuffer(coded, self.ids) == np.frombuffer(self.known["\n"], self.ids)) * self.ids.itemsize
+            starts = [0, *(ends + self.ids.itemsize).tolist()]
+            self.known.update(zip(words, (coded[a:b] for a, b in zip(starts, [*ends.tolist(), len(coded)]))))
+
+    def __call__(self, text: str) -> np.ndarray:
+        """The ids of the text and the end id."""
+        if self.by_piece and not self.OTHER_SPACE.search(text) and not any(t in text for t in self.added):
+            pieces = self.PIECES.findall(text)
+            if len(self.known) > self.KNOWN_PIECES:
+                self.known.clear()
+            self._learn([p for p in set(pieces) if p not in self.known])
+            coded = [self.known[p] for p in pieces]
+        else:
+            coded = self._encode([text])
+        return np.frombuffer(b"".join([*coded, self.ids.type(END_ID).tobytes()]), self.ids)
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so later tasks know the pieces of earlier ones."""
+    return Encoder(tokenizer_json)
+
+
 class SequenceWriter:
     """Packs ids into sequences of one length and writes them in batches of bounded size."""
 
@@ -100,18 +160,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(model.value)
-        ids_fit = id_type(tokenizer.get_vocab_size())
+        encode = encoder_of(model.value)
         target, base = open_folder(folder)
         target.create_dir(base, recursive=True)
         name, at = f"{uuid.uuid4().hex}.arrow", 0
         with target.open_output_stream(f"{base}/{name}") as sink:
-            writer = SequenceWriter(sink, length, ids_fit)
+            writer = SequenceWriter(sink, length, encode.ids)
             for batch in batches:
                 sizes = []
                 for text in batch["text"]:
-                    (coded,) = tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)
-                    ids = np.append(np.array(coded.ids, ids_fit), ids_fit.type(END_ID))
+                    ids = encode(text or "")
                     writer.add(ids)
                     sizes.append(len(ids))
                 firsts = at + np.cumsum([0, *sizes])

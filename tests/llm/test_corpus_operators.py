@@ -171,6 +171,17 @@ def test_kept_documents_lose_their_failed_lines(spark, none):
     assert quality.keep_good_documents(none).count() == 0
 
 
+def test_pieces_encode_like_whole_texts():
+    model = jobs.tokenizer_file()
+    encode, whole = token_files.Encoder(model), token_files.Tokenizer.from_str(model)
+    rng = random.Random(8)
+    parts = ["word", "Éa", "it's", " ", "  ", "\n", "\n\n", "12", "...", "\t", "\u00a0", "\r", "<|endoftext|>", "'s", "漢字", "\x1c", "e\u0301"]
+    texts = ["".join(rng.choices(parts, [9, 9, 3, 30, 5, 5, 3, 3, 3, *[0.3] * 8], k=rng.randint(0, 30))) for _ in range(4000)]
+    for text in texts:
+        assert encode(text).tolist() == [*whole.encode(text, add_special_tokens=False).ids, token_files.END_ID], repr(text)
+    assert encode.by_piece and len(encode.known) > 10
+
+
 def test_site_lines(docs, none):
     got = lines.drop_site_boilerplate(docs).collect()
     shared = "Read more on our pages."
