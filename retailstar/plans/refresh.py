@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.plans import (
-    customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
+    baskets, customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
 )
 from retailstar.sources.star import Star
 
@@ -92,6 +92,18 @@ DASHBOARD_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "top_product_revenue_share": findings.top_product_revenue_share,
     "regional_discount_analysis": findings.regional_discount_analysis,
     "q4_revenue_share": findings.q4_revenue_share,
+    "customer_ranking": customers.customer_ranking,
+    "customer_tiering": customers.customer_tiering,
+    "product_analysis": products.product_analysis,
+    "monthly_sales_trend": trends.monthly_sales_trend,
+    "top_customers_brief": sales.top_customers_brief,
+    "yoy_revenue_brief": trends.yoy_revenue_brief,
+    "late_load_report": trends.late_load_report,
+    "approx_customer_reach": geography.approx_customer_reach,
+    "approx_customer_spend_quantiles": segmentation.approx_customer_spend_quantiles,
+    "load_totals_check": sales.load_totals_check,
+    "load_reconciliation": sales.load_reconciliation,
+    "products_bought_together": baskets.products_bought_together,
 }
 
 
