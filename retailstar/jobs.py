@@ -14,6 +14,7 @@ from retailstar.plans import (
     baskets, customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
 )
 from retailstar.sources.star import Star, load_star
+from retailstar.sources.versions import TableVersion, plain_table
 
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
@@ -461,6 +462,11 @@ def star_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return run(star_at(spark, root))
 
 
+def _fact_and_corrections(spark: SparkSession, root: str) -> tuple[TableVersion, DataFrame]:
+    folder = root.rstrip("/")
+    return plain_table(spark, f"{folder}/fact_sales.parquet"), spark.read.parquet(f"{folder}/sale_corrections.parquet")
+
+
 def apply_sale_corrections(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Apply the corrections batch: a new fact version plus the audit log rows written."""
     from pyspark.sql import functions as F
@@ -468,9 +474,7 @@ def apply_sale_corrections(spark: SparkSession, root: str, out_root: str | None
     from retailstar.operators.audit import publish_corrections
 
     out = _out_root(spark, out_root, "corrections")
-    fact = star_at(spark, root).fact_sales
-    corrections = spark.read.parquet(f"{root.rstrip('/')}/sale_corrections.parquet")
-    log = publish_corrections(fact, corrections, f"{out}/fact_sales.parquet", f"{out}/audit_log.parquet",
+    log = publish_corrections(*_fact_and_corrections(spark, root), f"{out}/fact_sales", f"{out}/audit_log.parquet",
                               f"{out}/update_range_violations.parquet")
     return log.select(
         F.col("correction_id").cast("bigint"), F.col("table_name").cast("string"),
@@ -480,6 +484,13 @@ def apply_sale_corrections(spark: SparkSession, root: str, out_root: str | None
     )
 
 
+def customer_correction_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every applied correction per sale, in order, with the amounts before and after it."""
+    from retailstar.operators.audit import customer_correction_history as run
+
+    return run(*_fact_and_corrections(spark, root), _out_root(spark, out_root, "history"))
+
+
 def _extract(spark: SparkSession, root: str) -> DataFrame:
     from retailstar.sources.extract import read_extract
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from retailstar.operators import closing, loading, merging, quality
+from retailstar.operators import audit, closing, loading, merging, quality
 from retailstar.plans import (
     baskets, customers, executive, findings, geography, products, sales, segmentation, shipping, trends,
 )
@@ -26,5 +26,5 @@ def _collect(*modules: ModuleType) -> dict[str, str]:
 
 ORACLE_SQL: dict[str, str] = _collect(
     sales, trends, products, customers, geography, shipping, executive, segmentation, findings, baskets, quality, loading,
-    merging, closing,
+    merging, closing, audit,
 )
