@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.common import BROADCAST_IDS, materialise, rows_with_ids
 
-#: Up to so many words, 8 bytes and a few counts each, are broadcast; more are joined by shuffling.
+#: Up to so many words or pairs, a few numbers each, are broadcast; more are joined by shuffling.
 BROADCAST_WORDS = 1_000_000
 #: Stands before the first word and after the last one.
 EDGE = 0
@@ -42,9 +42,10 @@ def language_model_scores(
     """doc_id, n_tokens and, per entry of scores, the mean loss under its second model minus that under its first.
 
     samples has a doc_id and a 0/1 column for each model's training documents; the model "corpus" learns from all
-    documents. All models share one vocabulary: the words used least_uses times in the samples; rarer ones, of which the
-    samples tell nothing reliable, count as one unknown word. P(word | context) is (pair count + backing * P(word)) /
-    (context count + backing), so an unseen pair counts by its word, and after an unknown word it is P(word). Documents
+    documents. All models share one vocabulary: the words and the pairs of words used least_uses times in the samples.
+    Rarer words, of which the samples tell nothing reliable, count as one unknown word, and rarer pairs by their second
+    word. P(word | context) is (pair count + backing * P(word)) / (count of the context's pairs + backing). The counts of
+    the model with more text are scaled down to the other's amount, so that smoothing weighs alike in both. Documents
     without words score null. Rows that share a doc_id are scored together.
     """
     names = [c for c in samples.columns if c != "doc_id"]
@@ -53,54 +54,72 @@ def language_model_scores(
     few = members.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     hashes = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     sampled = rows_with_ids(hashes, "doc_id", members.select("doc_id"))
-    uses = sampled.select(F.explode("words").alias("known")).groupBy("known").count()
+    uses = sampled.select(F.explode("words").alias("known")).groupBy("known").count().where(F.col("count") >= least_uses)
     # Small numbers instead of hashes: they take a fraction of the room when shuffled.
-    known = uses.where(F.col("count") >= least_uses).select("known", (F.monotonically_increasing_id() + UNKNOWN + 1).alias("number"))
+    known = uses.select("known", (F.monotonically_increasing_id() + UNKNOWN + 1).alias("number"))
     edge = docs.sparkSession.range(1).select(F.lit(EDGE).cast("long"), F.lit(EDGE).cast("long"))
     known = materialise(known.union(edge))
-    small = known.count() <= BROADCAST_WORDS
 
     def sized(table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if small else table
-
-    pairs = hashes.join(F.broadcast(members) if few else members, "doc_id", "left")
-    pairs = pairs.select("doc_id", *names, F.explode_outer(pairs_of(F.col("words"))).alias("pair")).select("doc_id", *names, "pair.*")
-    for column in ("context", "word"):
-        pairs = pairs.join(sized(known), F.col(column) == F.col("known"), "left")
-        pairs = pairs.withColumn(column, F.when(F.col(column).isNotNull(), F.coalesce("number", F.lit(UNKNOWN)))).drop("known", "number")
-    pairs = materialise(pairs)
-
-    def totals(*keys: str) -> DataFrame:
-        return counts.groupBy(*keys).agg(*(F.sum(m).alias(f"{m}_{keys[0]}") for m in models))
-
-    samples_seen = (F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names)
-    counts = materialise(pairs.where("word is not null").groupBy("context", "word").agg(F.count("*").alias(CORPUS), *samples_seen))
-    words = materialise(totals("word"))
-    size = words.agg(F.count("*").alias("v"), *(F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in models)).first()
-
-    def single(model: str) -> Column:
-        return (F.col(f"{model}_word") + smoothing) / ((size[model] + smoothing * size.v) or 1.0)
-
-    def conditional(model: str) -> Column:
-        return (F.col(model) + backing * single(model)) / (F.col(f"{model}_context") + backing)
-
-    after_unknown = F.col("context") == UNKNOWN
-    by_word = words.select("word", *(F.log(single(a) / single(b)).alias(s) for s, (a, b) in scores.items()))
-    by_pair = counts.where(~after_unknown).join(sized(words), "word").join(sized(totals("context")), "context")
-    by_pair = by_pair.select("context", "word", *(F.log(conditional(a) / conditional(b)).alias(s) for s, (a, b) in scores.items()))
-
-    sums = [F.sum(s).alias(s) for s in scores]
-    n_tokens, n_losses = F.count(F.when(F.col("word") != EDGE, 1)).alias("n_tokens"), F.count("word").alias("n_losses")
-    sizes = pairs.groupBy("doc_id").agg(n_tokens, n_losses, *(F.lit(None).cast("double").alias(s) for s in scores))
-    none = [F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_losses")]
-    parts = sizes
-    for gains in (
-        pairs.where(after_unknown).select("doc_id", "word").join(sized(by_word), "word"),
-        pairs.where(~after_unknown).select("doc_id", "context", "word").join(by_pair, ["context", "word"]),
-    ):
-        parts = parts.unionByName(gains.groupBy("doc_id").agg(*sums).select("doc_id", *none, *scores))
-    parts = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_losses").alias("n_losses"), *sums)
-    return parts.select("doc_id", "n_tokens", *((F.col(s) / F.col("n_losses")).alias(s) for s in scores))
+        return F.broadcast(table) if table.limit(BROADCAST_WORDS + 1).count() <= BROADCAST_WORDS else table
+
+    numbers = sized(known)
+
+    def numbered_pairs(texts: DataFrame) -> DataFrame:
+        """One row per pair, its words as numbers; a row of nulls for a text without words."""
+        others = [c for c in texts.columns if c != "words"]
+        pairs = texts.select(*others, F.explode_outer(pairs_of(F.col("words"))).alias("pair")).select(*others, "pair.*")
+        for column in ("context", "word"):
+            pairs = pairs.join(numbers, F.col(column) == F.col("known"), "left")
+            pairs = pairs.withColumn(column, F.when(F.col(column).isNotNull(), F.coalesce("number", F.lit(UNKNOWN)))).drop("known", "number")
+        return pairs
+
+    frequent = numbered_pairs(sampled).where(F.col("context") != UNKNOWN).groupBy("context", "word").count()
+    frequent = materialise(frequent.where(F.col("count") >= least_uses).select("context", "word", F.lit(True).alias("paired")))
+
+    marked = numbered_pairs(hashes.join(F.broadcast(members) if few else members, "doc_id", "left")).where("word IS NOT NULL")
+    marked = marked.join(sized(frequent), ["context", "word"], "left").withColumn("context", F.expr("if(paired, context, null)"))
+    seen = (F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names)
+    counts = materialise(marked.groupBy("context", "word").agg(F.count("*").alias(CORPUS), *seen))
+    size = counts.agg(F.count_distinct("word").alias("v"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in models)).first()
+
+    def totals(key: str, suffix: str) -> DataFrame:
+        return counts.groupBy(F.col(key).alias("number")).agg(*(F.sum(m).alias(m + suffix) for m in models))
+
+    def gain(parts: Callable[[str, float], Column]) -> list[Column]:
+        """Per score the log ratio of what parts gives for its two models, at equal amounts of text."""
+        columns = []
+        for name, (a, b) in scores.items():
+            amount = min(size[a], size[b])
+            columns.append(F.log(parts(a, amount) / parts(b, amount)).alias(name))
+        return columns
+
+    def scaled(column: str, model: str, amount: float) -> Column:
+        return F.col(column) * (amount / (size[model] or 1))
+
+    def single(model: str, amount: float) -> Column:
+        return (scaled(f"{model}_word", model, amount) + smoothing) / ((amount + smoothing * size.v) or 1.0)
+
+    def rest(model: str, amount: float) -> Column:
+        """What is left of a context for words that do not form a frequent pair with it."""
+        return backing / (F.coalesce(scaled(f"{model}_context", model, amount), F.lit(0.0)) + backing)
+
+    def conditional(model: str, amount: float) -> Column:
+        return (scaled(model, model, amount) / backing + single(model, amount)) * rest(model, amount)
+
+    words, contexts = materialise(totals("word", "_word")), totals("context", "_context").where("number IS NOT NULL")
+    by_word = sized(materialise(words.select(F.col("number").alias("word"), F.struct(*gain(single)).alias("by_word"))))
+    by_context = sized(materialise(contexts.select(F.col("number").alias("context"), F.struct(*gain(rest)).alias("by_context"))))
+    by_pair = counts.where("context IS NOT NULL").join(words.withColumnRenamed("number", "word"), "word")
+    by_pair = by_pair.join(contexts.withColumnRenamed("number", "context"), "context")
+    by_pair = sized(materialise(by_pair.select("context", "word", F.struct(*gain(conditional)).alias("by_pair"))))
+
+    judged = numbered_pairs(hashes).join(by_pair, ["context", "word"], "left").join(by_word, "word", "left").join(by_context, "context", "left")
+    backed_off = {s: F.col(f"by_word.{s}") + F.coalesce(F.col(f"by_context.{s}"), F.lit(0.0)) for s in scores}
+    return judged.groupBy("doc_id").agg(
+        F.count(F.when(F.col("word") != EDGE, 1)).alias("n_tokens"),
+        *(F.avg(F.coalesce(F.col(f"by_pair.{s}"), backed_off[s])).alias(s) for s in scores),
+    )
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, smoothing: float = 0.1) -> DataFrame:

@@ -234,26 +234,26 @@ def test_scores_separate_held_out_documents(spark, none):
 
 
 def test_scores_match_plain_bigram_models(spark):
-    texts = ["a b a b c a", "a b", "c c d", "b a d", "e"]
+    texts = ["a b a b c a", "a b", "c c d", "b a d a b", "e", "a"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    # "c" stands once in the target, too rarely for the vocabulary, as do "d" and "e".
-    vocabulary = {"a", "b", "?", "$"}
+    # "c" stands once in the target, too rarely for the vocabulary, as do "d" and "e", and all pairs but one.
+    vocabulary, frequent = {"a", "b", "?", "$"}, {("a", "b")}
 
     def pairs_in(text):
         words = [w if w in vocabulary else "?" for w in text.split()]
         return list(zip(["$", *words], [*words, "$"]))
 
-    def model(chosen):
-        pairs = Counter(p for t in chosen for p in pairs_in(t))
-        words, contexts = Counter(), Counter()
-        for (context, word), n in pairs.items():
-            words[word] += n
-            contexts[context] += n
-        single = {w: (words[w] + 0.1) / (sum(words.values()) + 0.1 * len(vocabulary)) for w in vocabulary}
-        return lambda c, w: single[w] if c == "?" else (pairs[c, w] + 10 * single[w]) / (contexts[c] + 10)
-
-    target, corpus = model(texts[:2]), model(texts)
-    assert all(abs(sum(target(c, w) for w in vocabulary) - 1) < 1e-9 for c in vocabulary)
+    def model(chosen, amount):
+        found = [p for t in chosen for p in pairs_in(t)]
+        share = amount / len(found)
+        pairs = {p: n * share for p, n in Counter(found).items() if p in frequent}
+        words = Counter(w for _, w in found)
+        single = {w: (words[w] * share + 0.1) / (amount + 0.1 * len(vocabulary)) for w in vocabulary}
+        return lambda c, w: (pairs.get((c, w), 0) + 10 * single[w]) / (sum(n for p, n in pairs.items() if p[0] == c) + 10)
+
+    amount = sum(len(pairs_in(t)) for t in texts[:2])
+    target, corpus = model(texts[:2], amount), model(texts, amount)
+    assert all(abs(sum(m(c, w) for w in vocabulary) - 1) < 1e-9 for c in vocabulary for m in (target, corpus))
     got = {r.doc_id: r for r in scoring.cross_entropy_difference(frame, frame.where("doc_id < 2").select("doc_id")).collect()}
     for i, text in enumerate(texts):
         gains = [np.log(target(*p) / corpus(*p)) for p in pairs_in(text)]
