@@ -16,10 +16,11 @@ Steps, each a distributed job:
 
 Warehouse layout: each table is ``<root>/<table>.parquet``. The growing
 tables (fact, customer, product, location) are partitioned by
-``load_batch``, one value per load run. A run records its id and lines in
+``load_batch``, one value per load run. A run stores its lines as delivered in
 ``load_lines.parquet`` first and its batches in ``load_batches.parquet`` last.
-A run without the second record stopped halfway; the next call repeats it under
-the same id, and dynamic partition overwrite replaces what it had written.
+A run without the second record stopped halfway; the next call repeats it from
+the stored lines under the same id, and dynamic partition overwrite replaces
+what it had written.
 Each run also records
 the largest id of every growing table in ``key_high_water.parquet``, so the
 next run numbers new rows without scanning the fact for its largest id.
@@ -40,6 +41,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from retailstar.functions.text import is_blank, normal_form
 from retailstar.operators.ranking import with_global_position
 from retailstar.schema import (
+    EXTRACT_SCHEMA,
     LOOKUP_TABLES,
     MSG_DISCOUNT_OVER_ONE,
     MSG_NEGATIVE_SALES,
@@ -48,7 +50,7 @@ from retailstar.schema import (
     SCHEMAS,
     STAR_TABLES,
 )
-from retailstar.sources.star import LOOKUP_BROADCAST_MAX_ROWS, Star
+from retailstar.sources.star import DIMENSION_BROADCAST_MAX_ROWS, LOOKUP_BROADCAST_MAX_ROWS, Star
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^-?[0-9]+$"
@@ -179,8 +181,6 @@ def split_extract(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine_rows(quarantined: DataFrame) -> DataFrame:
     """Quarantined lines with their original text and the reason, for fixing and resending."""
-    from retailstar.schema import EXTRACT_SCHEMA
-
     return quarantined.select(*[F.col(f.name) for f in EXTRACT_SCHEMA.fields], "reject_reason")
 
 
@@ -226,12 +226,18 @@ DIMENSION_SPECS = {
 }
 
 
-def existing_keys(dim: DataFrame, table: str) -> DataFrame:
-    """Existing dimension rows by normal-form natural key; duplicates resolve to the lowest id."""
+def existing_keys(dim: DataFrame, table: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Existing dimension rows by normal-form natural key; duplicates resolve to the lowest id.
+
+    With ``wanted``, a table of such keys, only those are looked up and grouped.
+    """
     id_col, key_cols, _ = DIMENSION_SPECS[table]
     source = {"n_customer_code": "customer_code", "n_product_code": "product_code",
               "n_city": "city", "n_state": "state", "n_country": "country"}
-    return dim.groupBy(*[normal_form(source[k]).alias(k) for k in key_cols]).agg(F.min(id_col).alias(id_col))
+    keyed = dim.select(*[normal_form(source[k]).alias(k) for k in key_cols], id_col)
+    if wanted is not None:
+        keyed = keyed.join(wanted, key_cols, "left_semi")
+    return keyed.groupBy(*key_cols).agg(F.min(id_col).alias(id_col))
 
 
 def new_dimension_rows(accepted: DataFrame, table: str, known: DataFrame | None, first_id: int,
@@ -438,50 +444,68 @@ def incremental_sales_append(
     lowest existing id; unknown keys get new ids after the largest existing
     one, shared by all lines with that key. Rejected lines go to quarantine;
     with ``on_error="fail"`` nothing is written if any line is rejected.
-    Lines of earlier runs are skipped, so a batch may arrive in several parts.
-    A run records its lines before it writes data. If it stopped halfway, the
-    next call first repeats it under its old id, for which the extract must
-    still hold its lines. Returns the accepted lines with their resolved ids
-    and whether each key was new.
+    Lines that earlier runs accepted are skipped, so a batch may arrive in
+    several parts; a rejected line may be resent under its old id once it is
+    mended, and counts once while it is not. A run stores its lines before it
+    writes data. If it stopped halfway, the next call first finishes it from
+    them, whatever that call brings. Returns the accepted lines with their
+    resolved ids and whether each key was new.
     """
     spark = extract.sparkSession
     appended = spark.createDataFrame([], RESOLVED_SCHEMA)
     logged = read_log(spark, root, "load_lines")
     if logged is not None:
         finished = read_log(spark, root, "load_batches")
-        open_lines = logged if finished is None else logged.join(finished.select("load_batch").distinct(), "load_batch", "left_anti")
-        at_hand = extract.select("extract_line_id", F.lit(True).alias("at_hand")).distinct()
+        runs = logged.select("load_batch").distinct()  # a partition column: no data is read
+        if finished is not None:
+            runs = runs.join(finished.select("load_batch"), "load_batch", "left_anti")
         # At most one run is open unless loads ran side by side.
-        open_runs = open_lines.join(at_hand, "extract_line_id", "left").groupBy("load_batch").agg(
-            F.count_if(F.col("at_hand").isNull()).alias("missing")
-        ).orderBy("load_batch").collect()
-        for run in open_runs:
-            if run.missing:
-                raise ValueError(f"{run.load_batch} stopped halfway and needs {run.missing} lines that the extract lacks")
-            lines = open_lines.where(F.col("load_batch") == run.load_batch).select("extract_line_id")
-            part = extract.join(lines, "extract_line_id", "left_semi")
-            appended = appended.union(_append_run(part, root, run.load_batch, True, on_error, loaded_at))
-        extract = extract.join(logged.select("extract_line_id"), "extract_line_id", "left_anti")
-    if extract.isEmpty():
+        for (run_id,) in runs.orderBy("load_batch").collect():
+            lines = logged.where(F.col("load_batch") == run_id).select(*EXTRACT_SCHEMA.fieldNames())
+            appended = appended.union(_append_run(_typed(lines, root).checkpoint(), root, run_id, True, loaded_at))
+        first, last = extract.agg(F.min("extract_line_id"), F.max("extract_line_id")).first()
+        # Files of the log hold neighbouring ids, so this range leaves most of them unread.
+        logged = logged.where(F.col("extract_line_id").between(F.lit(first), F.lit(last)))
+        accepted = logged.where("reject_reason IS NULL").select("extract_line_id")
+        extract = extract.join(accepted, "extract_line_id", "left_anti")
+    typed = _typed(extract, root)
+    if logged is not None:
+        same = ["extract_line_id", "reject_reason", "content"]
+        typed = typed.withColumn("content", _content()).join(
+            logged.where("reject_reason IS NOT NULL").withColumn("content", _content()).select(*same), same, "left_anti"
+        )
+    typed = typed.checkpoint()
+    if typed.isEmpty():
         return appended
-    return appended.union(_append_run(extract, root, f"load-{uuid.uuid4().hex[:16]}", False, on_error, loaded_at))
+    if on_error == "fail" and not typed.where("reject_reason IS NOT NULL").isEmpty():
+        raise ValueError("rejected lines in the batch; nothing was written")
+    return appended.union(_append_run(typed, root, f"load-{uuid.uuid4().hex[:16]}", False, loaded_at))
 
 
-def _append_run(
-    extract: DataFrame, root: str, run_id: str, resumed: bool, on_error: str, loaded_at: dt.datetime | None
-) -> DataFrame:
-    """Write one run's partition of every table; running it again replaces them."""
+def _typed(extract: DataFrame, root: str) -> DataFrame:
+    """The extract judged by the lookups of the warehouse under ``root``."""
     spark = extract.sparkSession
+    lookups = Lookups(**{name: read_warehouse_table(spark, root, name) for name in LOOKUP_TABLES})
+    return type_extract(extract, lookups)
+
+
+def _content() -> Column:
+    """A digest of what a line says, whichever file brought it."""
+    said = [f for f in EXTRACT_SCHEMA.fieldNames() if f not in ("extract_line_id", "batch_id", "extracted_at")]
+    return F.sha2(F.to_json(F.struct(*said)), 256)
+
+
+def _append_run(typed: DataFrame, root: str, run_id: str, resumed: bool, loaded_at: dt.datetime | None) -> DataFrame:
+    """Write one run's partition of every table; running it again replaces them."""
+    spark = typed.sparkSession
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     star = Star(**{n: read_warehouse_table(spark, root, n) for n in
                    ["fact_sales", "dim_customer", "dim_product", "dim_location", *LOOKUP_TABLES]})
-    typed = type_extract(extract, Lookups.from_star(star)).checkpoint(eager=True)
     accepted, quarantined = split_extract(typed)
-    if on_error == "fail" and not quarantined.isEmpty():
-        raise ValueError("rejected lines in the batch; nothing was written")
     if not resumed:
-        lines = typed.select("extract_line_id", "batch_id").distinct().withColumn("load_batch", F.lit(run_id))
-        write_partitioned(lines, table_path(root, "load_lines"))
+        lines = typed.select(*EXTRACT_SCHEMA.fieldNames(), "reject_reason", F.lit(run_id).alias("load_batch"))
+        write_partitioned(lines, table_path(root, "load_lines"), "extract_line_id")
+    few = accepted.count() <= DIMENSION_BROADCAST_MAX_ROWS
 
     # Rows of an earlier attempt at this same run are replaced, not counted as existing.
     def before(df: DataFrame) -> DataFrame:
@@ -490,7 +514,8 @@ def _append_run(
     resolved_dims, flags, marks = {}, {}, {}
     for table, (id_col, key_cols, _) in DIMENSION_SPECS.items():
         current = before(star.table(table))
-        known = existing_keys(current, table)
+        at_hand = accepted.select(*key_cols).distinct()
+        known = existing_keys(current, table, F.broadcast(at_hand) if few else at_hand)
         first_id = next_id(spark, root, table, run_id, current)
         new_rows = new_dimension_rows(accepted, table, known, first_id, stamp, run_id)
         marks[table] = new_rows.agg(F.max(id_col)).first()[0] or first_id - 1

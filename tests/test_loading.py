@@ -195,6 +195,39 @@ def test_batch_in_two_parts_and_a_stop_halfway(spark, tmp_path, monkeypatch):
     assert len(new) == len({r.customer_id for r in new}) == 3
 
 
+def test_a_stopped_load_finishes_without_its_extract(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "star")
+    publish_warehouse(make_star(spark, []), root)
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "record_high_water", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental_sales_append(spark.createDataFrame([ext(1), ext(2, market="XX")], EXTRACT_SCHEMA), root)
+    done = incremental_sales_append(spark.createDataFrame([ext(3, batch="EXT-2")], EXTRACT_SCHEMA), root, "fail")
+    assert sorted(r.extract_line_id for r in done.collect()) == [1, 3]
+    assert read_warehouse_table(spark, root, "fact_sales").count() == 2
+    assert incremental_sales_append(spark.createDataFrame([], EXTRACT_SCHEMA), root).count() == 0
+
+
+def test_a_rejected_line_may_be_mended_and_resent(spark, tmp_path):
+    root = str(tmp_path / "star")
+    publish_warehouse(make_star(spark, []), root)
+
+    def send(*rows):
+        return [r.extract_line_id for r in incremental_sales_append(spark.createDataFrame(list(rows), EXTRACT_SCHEMA), root).collect()]
+
+    bad, mended = ext(2, market="XX"), ext(2, batch="EXT-2")
+    assert send(ext(1), bad) == [1]
+    assert send(ext(1), bad) == []  # quarantined once
+    assert spark.read.parquet(f"{root}/quarantine.parquet").count() == 1
+    assert send(mended) == [2]
+    assert send(mended, bad) == []
+    assert read_warehouse_table(spark, root, "fact_sales").count() == 2
+
+
 def test_all_accents_fold(spark):
     spellings = ["Hu\u1ebf", "HUE ", "M\u00fcnchen", "Mu\u0308nchen"]
     frame = spark.createDataFrame([(s,) for s in spellings], "city string")
