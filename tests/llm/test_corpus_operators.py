@@ -55,12 +55,36 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_similar_documents_match_brute_force(docs, none):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def word_shingles(text):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_chains_of_near_copies_keep_all_links(spark):
+    """Copies of copies, edited at random: many share rare shingles with several others, but overlap enough with few."""
+    chance = random.Random(3)
+    latest = [chance.choices(WORDS, k=chance.randint(60, 150)) for _ in range(8)]
+    texts = []
+    for _ in range(250):
+        i = chance.randrange(len(latest))
+        copy = list(latest[i])
+        for _ in range(chance.randint(1, 4)):
+            copy[chance.randrange(len(copy))] = chance.choice(WORDS)
+        texts.append(" ".join(copy))
+        if chance.random() < 0.3:
+            latest[i] = copy
+    sets = [word_shingles(t) for t in texts]
+    component = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    got = similarity.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
 
-    sets = {r[0]: shingles(r[1]) for r in ROWS if r[0] is not None}
+
+def test_similar_documents_match_brute_force(docs, none):
+    sets = {r[0]: word_shingles(r[1]) for r in ROWS if r[0] is not None}
     component = {i: i for i in sets}
     for _ in sets:
         for a, b in combinations(sets, 2):
