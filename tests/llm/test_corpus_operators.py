@@ -284,6 +284,21 @@ def test_scores_match_plain_bigram_models(spark):
         assert got[i].n_tokens == len(text.split()) and abs(got[i].score - np.mean(gains)) < 1e-9
 
 
+def test_scores_are_the_same_in_many_passes(spark, monkeypatch):
+    texts = [" ".join(RANDOM.choices(WORDS[:12], k=60)) for _ in range(20)] + ["", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target = frame.where("doc_id < 10").select("doc_id")
+
+    def scores():
+        return {r.doc_id: (r.n_tokens, r.score) for r in scoring.cross_entropy_difference(frame, target).collect()}
+
+    once = scores()
+    monkeypatch.setattr(scoring, "PAIRS_AT_ONCE", 30)
+    several = scores()
+    assert once.keys() == several.keys() and several[20] == several[21] == (0, None)
+    assert all(several[i][0] == 60 and abs(several[i][1] - once[i][1]) < 1e-9 for i in range(20))
+
+
 def test_held_out_toxic_documents_stand_out(spark, sf001, tmp_path):
     labels = jobs.table(spark, sf001, "labels")
     held_out = "pmod(xxhash64(doc_id), 2) = 0"
