@@ -96,6 +96,13 @@ def test_similar_documents_match_brute_force(docs, none):
     assert similarity.similar_documents(none).count() == 0
 
 
+def test_shared_shingles_too_far_back_make_no_pair(spark):
+    # Two sets of 100 shingles that overlap enough share at least 89, so the first shared one has 88 behind it in both.
+    rows = [(0, 0), (11, 11), (11, 12), (12, 0), (None, 15)]
+    places = spark.createDataFrame([(100, 100, *r) for r in rows], "n1 long, n2 long, p1 long, p2 long")
+    assert [r[0] for r in places.select(similarity.reachable("1")).collect()] == [True, True, False, False, True]
+
+
 def test_repeated_passages_match_brute_force(docs, none):
     texts = [(r[1] or "").encode() for r in ROWS]
     uses = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
