@@ -108,3 +108,8 @@ def test_row_checks_scan_the_fact_once_and_broadcast_parent_keys(spark, sf001):
             assert sum("fact_sales.parquet" in line for line in plan_text(checked).splitlines()) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_distinct_values_per_product_are_dealt_before_they_are_held(spark, sf001):
+    text = plan_text(jobs.product_performance_view(spark, sf001))
+    assert "Expand" not in text and text.count("REPARTITION_BY_COL") == 2
