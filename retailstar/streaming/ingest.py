@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.operators.loading import (
-    Lookups, incremental_sales_append, quarantine_rows, split_extract, type_extract,
+    Lookups, distinct_lines, incremental_sales_append, quarantine_rows, split_extract, type_lines,
 )
 from retailstar.sources.extract import read_extract_stream
 
@@ -54,7 +54,7 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
 
 def new_lines(batch: DataFrame, seen_path: str, epoch_id: int) -> DataFrame:
     """The micro-batch's lines that no earlier epoch has taken, each once."""
-    lines = batch.dropDuplicates(["extract_line_id"])
+    lines = distinct_lines(batch)
     try:
         seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path)
     except AnalysisException:  # the first micro-batch
@@ -88,13 +88,14 @@ def process_micro_batch(batch: DataFrame, epoch_id: int, lookups: Lookups, out_r
     skips lines it has applied if the micro-batch is replayed.
     """
     paths = _paths(out_root)
-    fresh = new_lines(batch, paths["seen_lines"], epoch_id).persist()
+    # Typed once for all the tables below.
+    fresh = type_lines(new_lines(batch, paths["seen_lines"], epoch_id), lookups).persist()
     try:
         if fresh.isEmpty():
             return
         if star_root is not None:
-            incremental_sales_append(fresh, star_root)
-        accepted, quarantined = split_extract(type_extract(fresh, lookups))
+            incremental_sales_append(fresh.select(*batch.columns), star_root)
+        accepted, quarantined = split_extract(fresh)
         market_codes = lookups.dim_market.select("market_id", "market_code")
         epoch = F.lit(epoch_id).cast("bigint")
         lines = accepted.join(F.broadcast(market_codes), "market_id").select(

@@ -233,3 +233,11 @@ def test_all_accents_fold(spark):
     frame = spark.createDataFrame([(s,) for s in spellings], "city string")
     assert [r[0] for r in frame.select(normal_form("city")).collect()] == ["HUE", "HUE", "MUNCHEN", "MUNCHEN"]
     assert [normal_form_py(s) for s in spellings] == ["HUE", "HUE", "MUNCHEN", "MUNCHEN"]
+
+
+def test_copies_are_dropped_without_aggregating_the_text_columns(spark, lookups):
+    # Made-up lines; the first is delivered three times.
+    extract = spark.createDataFrame([ext(1), ext(1), ext(2), ext(1)], EXTRACT_SCHEMA)
+    lines = loading.type_extract(extract, lookups)
+    assert sorted(r["extract_line_id"] for r in lines.collect()) == [1, 2]
+    assert "SortAggregate" not in lines._jdf.queryExecution().executedPlan().toString()
