@@ -211,6 +211,15 @@ def test_pieces_encode_like_whole_texts():
     for text in texts:
         assert encode(text).tolist() == [*whole.encode(text, add_special_tokens=False).ids, token_files.END_ID], repr(text)
     assert encode.by_piece and len(encode.known) > 10
+    together = token_files.Encoder(model)
+    assert [ids.tolist() for ids in together.encode_all(texts)] == [encode(text).tolist() for text in texts]
+
+
+def test_new_pieces_of_many_texts_are_encoded_in_one_go(monkeypatch):
+    encode, calls = token_files.Encoder(jobs.tokenizer_file()), []
+    monkeypatch.setattr(encode, "_encode", lambda texts, run=encode._encode: calls.append(texts) or run(texts))
+    assert len(list(encode.encode_all([f"text {n}\nof words" for n in range(500)]))) == 500
+    assert len(calls) == 2  # white space, then all words
 
 
 def test_site_lines(docs, none):
